@@ -19,7 +19,13 @@ from casewise.operators.sampling import (
     key_split_column,
     oversample,
 )
-from casewise.plans.masters import BIRTH_INDEX, KEY, master_frame
+from casewise.plans.masters import (
+    BIRTH_INDEX,
+    KEY,
+    PREGNANCY_MASTER_SQL,
+    VIOLENCE_MASTER_SQL,
+    master_frame,
+)
 from casewise.plans.studies import PREGNANCY, STUDIES, VIOLENCE, Study
 from casewise.session import new_run_folder, reliable_checkpoint
 from casewise.sources.masters import read_master, read_master_text, write_master
@@ -107,3 +113,41 @@ def random_split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master.select(KEY, VIOLENCE.label,
                          F.when(F.rand(42) < 0.3, F.lit(TEST)).otherwise(F.lit(TRAIN))
                          .alias(SPLIT))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------------------
+
+CLASS_BALANCE_SQL = f"""
+WITH p AS ({PREGNANCY_MASTER_SQL}), v AS ({VIOLENCE_MASTER_SQL}),
+c AS (
+  SELECT 'pregnancy_risk' AS study, count(*) FILTER (WHERE TARGET_RIESGO = 0) AS n,
+         count(*) FILTER (WHERE TARGET_RIESGO = 1) AS p FROM p
+  UNION ALL
+  SELECT 'domestic_violence', count(*) FILTER (WHERE TARGET_VIOLENCIA = 0),
+         count(*) FILTER (WHERE TARGET_VIOLENCIA = 1) FROM v),
+r AS (SELECT *, CASE WHEN n > p AND p > 0 THEN n // p ELSE 1 END AS ratio FROM c)
+SELECT study, CAST(n AS BIGINT) AS negatives, CAST(p AS BIGINT) AS positives,
+       CAST(ratio AS BIGINT) AS ratio, CAST(p * ratio AS BIGINT) AS positives_after
+FROM r
+"""
+
+OVERSAMPLE_TRAINING_SQL = f"""
+WITH m AS ({VIOLENCE_MASTER_SQL}),
+c AS (SELECT count(*) FILTER (WHERE TARGET_VIOLENCIA = 0) AS n,
+             count(*) FILTER (WHERE TARGET_VIOLENCIA = 1) AS p FROM m)
+SELECT m.* FROM m, c WHERE NOT (c.n > c.p AND c.p > 0)
+UNION ALL
+SELECT m.* FROM m, c WHERE c.n > c.p AND c.p > 0 AND m.TARGET_VIOLENCIA = 0
+UNION ALL
+SELECT m.* FROM m, c, range(CAST(c.n // greatest(c.p, 1) AS BIGINT)) AS t(i)
+WHERE c.n > c.p AND c.p > 0 AND m.TARGET_VIOLENCIA = 1
+"""
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT CASEID, MIDX,
+       CASE WHEN CAST(('0x' || substr(md5('42:' || CASEID), 1, 8)) AS BIGINT) / 4294967296.0
+                 < 0.3 THEN 'test' ELSE 'train' END AS split
+FROM ({PREGNANCY_MASTER_SQL})
+"""

@@ -98,3 +98,16 @@ def test_prepare_masters_twice_replaces(spark, small_dir, tmp_path):
     assert sorted(first) == sorted(second)
     n = {r.study: r.n_rows for r in second}
     assert n["pregnancy_risk"] == pregnancy_master(spark, small_dir).count()
+
+
+CASES = [
+    (preparation.class_balance, preparation.CLASS_BALANCE_SQL),
+    (preparation.oversample_training, preparation.OVERSAMPLE_TRAINING_SQL),
+    (preparation.split_train_test, preparation.SPLIT_TRAIN_TEST_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    from conftest import assert_same_rows
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)
