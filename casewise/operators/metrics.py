@@ -195,3 +195,18 @@ def best_by_auc(board: DataFrame, by: Sequence[str], auc: str = "auc",
     order = Window.partitionBy(*by).orderBy(
         eligible.desc(), F.col(auc).desc_nulls_last(), F.col(position).asc_nulls_last())
     return eligible & (F.row_number().over(order) == 1)
+
+
+def calibration_table(scored: DataFrame, by: Sequence[str] = (), bins: int = 10,
+                      label: str = LABEL, score: str = SCORE) -> DataFrame:
+    """Reliability of probability scores: scores in [0, 1] cut into ``bins`` equal-width
+    bins (a score of exactly 1 joins the top bin; out-of-range scores are clipped), with per
+    bin the rows, the mean score and the observed share of positives."""
+    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (scored.withColumn("bin", b).groupBy(*by, "bin").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.when(F.col(label) == 1.0, 1.0).otherwise(0.0)).alias("positive_rate"))
+        .select(*by, "bin", (F.col("bin") / bins).alias("lower"),
+                ((F.col("bin") + 1) / bins).alias("upper"), "n_rows", "mean_score",
+                "positive_rate"))

@@ -84,6 +84,13 @@ def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board.where("winner").select("study", "model", "auc")
 
 
+def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well stored probabilities match observed outcomes: per study, model and score
+    decile, the rows, mean score and share of positives. Models trained on oversampled data
+    score above the observed rate, which this table makes visible."""
+    return metrics.calibration_table(_holdout(spark, tables_dir), GROUP, bins=10)
+
+
 def format_decisions_frame(scored: DataFrame) -> DataFrame:
     """The decision a caller receives, from stored predictions: class, probability rounded
     half-even to four decimals, and the alert, taken from the predicted class."""
@@ -270,3 +277,12 @@ SELECT h.study, h.model, CAST(count(*) AS BIGINT) AS n_rows,
 FROM holdout_scores h JOIN a USING (study, model)
 GROUP BY h.study, h.model
 """
+
+CALIBRATION_BY_DECILE_SQL = """
+SELECT study, model, b AS bin, b / 10 AS lower, (b + 1) / 10 AS upper,
+       CAST(count(*) AS BIGINT) AS n_rows, avg(score) AS mean_score,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+FROM (SELECT *, CAST(least(greatest(floor(score * 10), 0), 9) AS INTEGER) AS b
+      FROM holdout_scores)
+GROUP BY study, model, b
+"""

@@ -60,6 +60,26 @@ def violence_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.when(reported > 0, 1).otherwise(0).alias(VIOLENCE.label))
 
 
+def prevalence_by_area_and_wealth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of positive labels per study, area (V025: 1 urban, 2 rural, 0 unknown) and
+    wealth quintile (V190: 1-5, 0 unknown), over all master rows: the basic cross-tabulation
+    a survey report starts from, and a check that the labels vary where expected."""
+    from casewise.plans.masters import pregnancy_master, violence_master
+
+    frames = []
+    for study, master in ((PREGNANCY, pregnancy_master(spark, tables_dir)),
+                          (VIOLENCE, violence_master(spark, tables_dir))):
+        area = F.col("V025") if "V025" in master.columns else F.lit(0.0)
+        wealth = F.col("V190") if "V190" in master.columns else F.lit(0.0)
+        frames.append(master.groupBy(area.cast("int").alias("area"),
+                                     wealth.cast("int").alias("wealth_quintile")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+            F.sum(study.label).cast("bigint").alias("positives"))
+            .select(F.lit(study.name).alias("study"), "area", "wealth_quintile", "n_rows",
+                    "positives", (F.col("positives") / F.col("n_rows")).alias("prevalence")))
+    return frames[0].unionByName(frames[1])
+
+
 def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered feature list of each study's master, flagged where it leaks the label.
 
@@ -115,3 +135,21 @@ SELECT * FROM (VALUES
   ('domestic_violence', 5, 'D113', false), ('domestic_violence', 6, 'V025', false),
   ('domestic_violence', 7, 'V190', false)) AS t(study, position, feature, leaks)
 """
+
+
+def _prevalence_sql() -> str:
+    from casewise.plans.masters import PREGNANCY_MASTER_SQL, VIOLENCE_MASTER_SQL
+    return f"""
+SELECT 'pregnancy_risk' AS study, 0 AS area, CAST(V190 AS INTEGER) AS wealth_quintile,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(TARGET_RIESGO) AS BIGINT) AS positives,
+       sum(TARGET_RIESGO) / count(*) AS prevalence
+FROM ({PREGNANCY_MASTER_SQL}) GROUP BY 3
+UNION ALL
+SELECT 'domestic_violence', CAST(V025 AS INTEGER), CAST(V190 AS INTEGER),
+       CAST(count(*) AS BIGINT), CAST(sum(TARGET_VIOLENCIA) AS BIGINT),
+       sum(TARGET_VIOLENCIA) / count(*)
+FROM ({VIOLENCE_MASTER_SQL}) GROUP BY 2, 3
+"""
+
+
+PREVALENCE_BY_AREA_AND_WEALTH_SQL = _prevalence_sql()

@@ -38,3 +38,8 @@ def test_census_counts_add_up(spark, mid_dir):
     assert totals.extras_rows == n["birth_extras"]
     assert totals.respondent_rows == n["respondents"]
     assert totals.violence_rows == n["violence_items"]
+
+
+def test_prevalence_matches_reference_sql(spark, odd_dir):
+    assert_same_rows(labels.prevalence_by_area_and_wealth(spark, odd_dir),
+                     labels.PREVALENCE_BY_AREA_AND_WEALTH_SQL, odd_dir)

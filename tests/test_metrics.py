@@ -140,3 +140,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_calibration_matches_reference_sql(spark, odd_dir):
+    assert_same_rows(evaluation.calibration_by_decile(spark, odd_dir),
+                     evaluation.CALIBRATION_BY_DECILE_SQL, odd_dir)
+
+
+def test_calibration_rows_add_up(spark, mid_dir):
+    h = spark.read.parquet(f"{mid_dir}/holdout_scores.parquet")
+    cal = metrics.calibration_table(h, ["study", "model"])
+    assert cal.agg(F.sum("n_rows")).first()[0] == h.count()
+    assert cal.where("bin < 0 or bin > 9").count() == 0
