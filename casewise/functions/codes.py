@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 # carriage return. Other characters that Unicode calls white space (such as U+00A0) are kept.
 KEY_SPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
+# The same characters as a plain string, for trimming.
+KEY_SPACE_CHARS = " \t\n\x0b\f\r"
+
 # Any character that Unicode calls white space, used to audit keys after cleaning.
 UNICODE_SPACE_CLASS = "(?U)\\s"
 
@@ -42,7 +45,7 @@ def has_other_space(col: Column | str) -> Column:
 
 def trim_space(col: Column) -> Column:
     """Strip leading and trailing ASCII white space."""
-    return F.regexp_replace(col, f"^{KEY_SPACE_CLASS}+|{KEY_SPACE_CLASS}+$", "")
+    return F.btrim(col, F.lit(KEY_SPACE_CHARS))
 
 
 def finite_or_null(x: Column) -> Column:
@@ -51,9 +54,14 @@ def finite_or_null(x: Column) -> Column:
 
 
 def text_to_number(col: Column) -> Column:
-    """Parse text as a finite double after trimming; anything else is null."""
+    """Parse text as a finite double after trimming; anything else is null.
+
+    The pattern already rules out NaN and infinity as words, so only an overflowing exponent
+    (``1e400``) can give a non-finite value, and one comparison removes it.
+    """
     t = trim_space(col)
-    return finite_or_null(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def number_expr(col: str, dtype: T.DataType) -> Column:

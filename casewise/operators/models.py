@@ -97,10 +97,15 @@ def training_split(prepared: DataFrame, label: str, seed: int = SEED,
     """Random 70/30 split, then oversampling of the training part only.
 
     The split is drawn once and materialised in the shared checkpoint folder, so train and
-    test stay disjoint even when a lost task is recomputed. The oversampled training rows are
-    persisted because every candidate reads them many times.
+    test stay disjoint even when a lost task is recomputed. A small master may arrive in a
+    few coalesced partitions; it is then spread over the cluster's default parallelism, since
+    tree training runs one task per partition. The oversampled training rows are persisted
+    because every candidate reads them many times.
     """
     marked = reliable_checkpoint(prepared.withColumn(SPLIT, random_split_column(seed, test_share)))
+    parallelism = marked.sparkSession.sparkContext.defaultParallelism
+    if marked.rdd.getNumPartitions() < parallelism:
+        marked = marked.repartition(parallelism)
     train = oversample(marked.where(F.col(SPLIT) == TRAIN).drop(SPLIT), label)
     test = marked.where(F.col(SPLIT) == TEST).drop(SPLIT)
     return Split(train.persist(StorageLevel.MEMORY_AND_DISK), test)
@@ -143,6 +148,8 @@ def compare_models(split: Split, label: str, features: Sequence[str], study: str
         stacked = preds[0]
         for p in preds[1:]:
             stacked = stacked.unionByName(p)
+        # Areas, counts and the evaluation tables all read the predictions: score once.
+        stacked = stacked.persist(StorageLevel.MEMORY_AND_DISK)
         areas = metrics.roc_auc_binned(stacked, ["model"], num_bins=num_bins)
         counts = stacked.groupBy("model").agg(
             F.count(F.lit(1)).alias("test_rows"),

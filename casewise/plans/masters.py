@@ -28,7 +28,6 @@ from casewise.operators.clean import (
 from casewise.operators.joins import (
     hot_keys_of,
     key_multiplicity,
-    replicate_by_match_count,
     skew_join,
 )
 from casewise.operators.labels import (
@@ -149,7 +148,7 @@ def pregnancy_master_frame(births: DataFrame, extras: DataFrame, respondents: Da
 
     The label is judged on the raw codes, before missing features become 0.0. When birth
     extras supply no output column, the first link only multiplies rows, so extras are
-    pre-aggregated to a count per key and the shuffle carries counts, not rows.
+    pre-aggregated to counts and the births cross one shuffle instead of two.
     """
     births = normalize_columns(births)
     extras = rename_present(normalize_columns(extras), {EXTRAS_BIRTH_INDEX: BIRTH_INDEX})
@@ -173,18 +172,37 @@ def pregnancy_master_frame(births: DataFrame, extras: DataFrame, respondents: Da
     m15 = code_of(b, "M15") if "M15" in b.columns else F.lit(None).cast("int")
     b = b.withColumn(PREGNANCY.label, pregnancy_risk(m14, m15))
 
-    # Hot keys are counted once on the births themselves: the linked table has the same
-    # distribution of mothers, and counting it would compute the first link twice.
+    hot = hot_keys_of(b, [KEY])
     if e_cols:
-        linked = skew_join(b, e, keys, "left")
+        # Extras supply output columns: link them row by row, then the respondents.
+        linked = skew_join(b, e, keys, "left", hot=hot_keys_of(b, keys))
+        linked = skew_join(linked, r, [KEY], "left", hot=hot)
     else:
-        linked = replicate_by_match_count(b, key_multiplicity(e, keys, _EXTRA_ROWS), keys,
-                                          _EXTRA_ROWS)
-    linked = skew_join(linked, r, [KEY], "left", hot=hot_keys_of(b, [KEY]))
+        # Extras only multiply rows. Their match counts per birth index are folded into one
+        # map per case and merged with the respondents on the (small) right side, so the
+        # births are shuffled once, on CASEID, for both links.
+        right = extras_by_case(e).join(r, KEY, "full")
+        linked = skew_join(b, right, [KEY], "left", hot=hot)
+        times = F.greatest(F.coalesce(F.try_element_at(F.col(_EXTRA_ROWS), F.col(BIRTH_INDEX)),
+                                      F.lit(1)), F.lit(1))
+        linked = linked.withColumn(_EXTRA_ROWS, F.explode(F.sequence(F.lit(1), times))) \
+            .drop(_EXTRA_ROWS)
     return linked.select(KEY, BIRTH_INDEX, F.col(PREGNANCY.label).cast("int"),
                          *[v.alias(k) for k, v in _as_features(linked, features).items()])
 
 
+def extras_by_case(extras: DataFrame) -> DataFrame:
+    """One row per case: a map from birth index to the number of extras rows with it.
+
+    A map holds at most one entry per distinct birth index of the case, so its size is
+    bounded by the birth-index range, however many rows the case has.
+    """
+    pairs = key_multiplicity(extras.where(F.col(BIRTH_INDEX).isNotNull()), [KEY, BIRTH_INDEX],
+                             "n")
+    return pairs.groupBy(KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct(BIRTH_INDEX, "n"))).alias(_EXTRA_ROWS))
+
+
 def pregnancy_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pregnancy-risk master: one labelled row per birth with eight features."""
     return pregnancy_master_frame(read_module(spark, tables_dir, BIRTHS),

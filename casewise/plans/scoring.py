@@ -21,6 +21,7 @@ from casewise.operators.scoring import (
     score_study_requests,
 )
 from casewise.operators.scoring import parse_requests as parse_requests_frame
+from casewise.plans import registry
 from casewise.plans import sqlparts as _q
 from casewise.plans.masters import master_frame
 from casewise.plans.studies import (
@@ -97,15 +98,23 @@ def align_violence_request_features(spark: SparkSession, tables_dir: str) -> Dat
 
 def train_winner(spark: SparkSession, tables_dir: str, study: Study, model_root: str
                  ) -> PipelineModel:
-    """Train the study's candidates, save the winner under ``model_root`` and load it back;
-    no qualifying winner stops the job with an error."""
-    run = train_study(master_frame(spark, tables_dir, study), study, model_root,
-                      write_tables=False)
-    if run.split:
-        run.split.release()
-    if not run.model_path:
-        raise RuntimeError(f"no {study.name} model qualified to be saved")
-    return load_model(run.model_path)
+    """The study's winning model, loaded once from its saved folder.
+
+    A winner this application already trained from the same, unchanged tables is reused;
+    otherwise the candidates are trained and the winner saved under ``model_root``. No
+    qualifying winner stops the job with an error.
+    """
+    path = registry.recall(spark, tables_dir, study)
+    if path is None:
+        run = train_study(master_frame(spark, tables_dir, study), study, model_root,
+                          write_tables=False)
+        if run.split:
+            run.split.release()
+        if not run.model_path:
+            raise RuntimeError(f"no {study.name} model qualified to be saved")
+        path = run.model_path
+        registry.remember(spark, tables_dir, study, path)
+    return load_model(path)
 
 
 def _score_requests_job(spark: SparkSession, tables_dir: str, study: Study) -> DataFrame:

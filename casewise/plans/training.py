@@ -30,6 +30,7 @@ from casewise.operators.models import (
     random_forest,
     training_split,
 )
+from casewise.plans import registry
 from casewise.plans.evaluation import write_evaluation_tables
 from casewise.plans.masters import master_frame
 from casewise.plans.studies import PREGNANCY, STUDIES, VIOLENCE, Study
@@ -76,6 +77,8 @@ def train_study(master: DataFrame, study: Study, model_root: str,
     if write_tables and comparison.predictions is not None:
         write_evaluation_tables(comparison.predictions.withColumn("study", F.lit(study.name)),
                                 f"{model_root}/evaluation/{study.name}")
+    if comparison.predictions is not None:
+        comparison.predictions.unpersist()
     path = None
     if comparison.winner:
         path = f"{model_root}/{study.model_folder}"
@@ -85,7 +88,10 @@ def train_study(master: DataFrame, study: Study, model_root: str,
 
 def _run(spark: SparkSession, tables_dir: str, study: Study, name: str) -> StudyRun:
     root = new_run_folder(spark, name)
-    return train_study(master_frame(spark, tables_dir, study), study, root)
+    run = train_study(master_frame(spark, tables_dir, study), study, root)
+    if run.model_path:
+        registry.remember(spark, tables_dir, study, run.model_path)
+    return run
 
 
 def compare_models_pregnancy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,6 +118,8 @@ def train_all(spark: SparkSession, tables_dir: str, model_root: str) -> list[Stu
     for r in runs:
         if r.split:
             r.split.release()
+        if r.model_path:
+            registry.remember(spark, tables_dir, r.study, r.model_path)
     return runs
 
 
