@@ -2,7 +2,7 @@
 
 Operators never create, configure or stop the Spark session. The only session state read
 here is the checkpoint directory (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``)
-and the optional output root ``casewise.output.dir``.
+and the optional output root ``spark.casewise.output.dir``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "casewise.output.dir"
+OUTPUT_DIR_CONF = "spark.casewise.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -52,9 +52,9 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """Create and return a fresh folder for the outputs of one job run.
 
-    The root is ``casewise.output.dir`` when set, else a ``casewise-runs`` folder beside the
-    shared checkpoint folder's content, else (local sessions only) the system temp folder.
-    Every call gets its own sub-folder, so runs never write into each other's output.
+    The root is ``spark.casewise.output.dir`` when set, else a ``casewise-runs`` folder inside
+    the session's checkpoint folder. Every call gets its own sub-folder, so runs never write
+    into each other's output.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
