@@ -101,17 +101,3 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
 def key_multiplicity(right: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """One row per key of ``right`` with its row count, for links that copy no columns."""
     return right.groupBy(*on).agg(F.count(F.lit(1)).alias(name))
-
-
-def replicate_by_match_count(left: DataFrame, counts: DataFrame, on: Sequence[str],
-                             count_col: str, hot: DataFrame | None = None) -> DataFrame:
-    """Rows of ``left.join(right, on, "left")`` without right columns, from per-key counts.
-
-    A left row appears once per matching right row, or once when none matches. Because the
-    right side is pre-aggregated to one row per key, the shuffle carries a count instead of
-    full rows.
-    """
-    joined = skew_join(left, counts, on, "left", hot=hot)
-    times = F.greatest(F.coalesce(F.col(count_col), F.lit(1)), F.lit(1))
-    return (joined.withColumn(count_col, F.explode(F.sequence(F.lit(1), times)))
-            .drop(count_col))

@@ -87,6 +87,7 @@ def model_inputs(model: PipelineModel) -> list[str]:
 class Split:
     train: DataFrame
     test: DataFrame
+    empty: bool = False
 
     def release(self) -> None:
         self.train.unpersist()
@@ -103,6 +104,8 @@ def training_split(prepared: DataFrame, label: str, seed: int = SEED,
     because every candidate reads them many times.
     """
     marked = reliable_checkpoint(prepared.withColumn(SPLIT, random_split_column(seed, test_share)))
+    if marked.isEmpty():
+        return Split(marked.drop(SPLIT), marked.drop(SPLIT), empty=True)
     parallelism = marked.sparkSession.sparkContext.defaultParallelism
     if marked.rdd.getNumPartitions() < parallelism:
         marked = marked.repartition(parallelism)

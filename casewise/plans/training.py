@@ -69,9 +69,9 @@ def train_study(master: DataFrame, study: Study, model_root: str,
     """Split, oversample, fit and compare ``candidates``, save the winner; an empty master
     skips training and yields an empty leaderboard."""
     prepared, features = prepare(master, study)
-    if prepared.isEmpty():
-        return StudyRun(study, features, None, None, None)
     split = training_split(prepared, study.label)
+    if split.empty:
+        return StudyRun(study, features, None, None, None)
     comparison = compare_models(split, study.label, features, study.name, list(study.keys),
                                 candidates)
     if write_tables and comparison.predictions is not None:
