@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.codes import clean_key, code_of, has_other_space
-from casewise.operators.clean import normalize_columns, rename_present
+from casewise.operators.clean import rename_present
 from casewise.operators.joins import skew_join
 from casewise.operators.labels import item_columns, reported_items
 from casewise.plans import sqlparts as _q

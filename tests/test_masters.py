@@ -1,7 +1,6 @@
 """Cleaned modules and master tables against their reference SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from casewise.plans import masters
 from conftest import assert_same_rows
