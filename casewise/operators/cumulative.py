@@ -42,18 +42,21 @@ def _bucket_of(x, lo, hi, buckets: int):
 
 def running_totals(points: DataFrame, by: Sequence[str], order: str, values: Sequence[str],
                    descending: bool = True, buckets: int = DEFAULT_BUCKETS,
-                   prefix: str = "cum_", next_prefix: str = "next_") -> DataFrame:
-    """Add ``cum_<v>`` (inclusive running sum in the given order) and ``next_<v>`` (the value
-    at the following point, null at the last) for each value column, per group ``by``."""
+                   prefix: str = "cum_", next_prefix: str = "next_",
+                   total_prefix: str = "total_") -> DataFrame:
+    """Add ``cum_<v>`` (inclusive running sum in the given order), ``next_<v>`` (the value
+    at the following point, null at the last) and ``total_<v>`` (the group's sum) for each
+    value column, per group ``by``."""
     by = list(by)
     values = list(values)
     if not by:
         whole = "__casewise_whole"
         return running_totals(points.withColumn(whole, F.lit(0)), [whole], order, values,
-                              descending, buckets, prefix, next_prefix).drop(whole)
+                              descending, buckets, prefix, next_prefix, total_prefix).drop(whole)
     rng = points.groupBy(*by).agg(
         F.min(F.when(~F.isnan(order), F.col(order))).alias(_LO),
-        F.max(F.when(~F.isnan(order), F.col(order))).alias(_HI))
+        F.max(F.when(~F.isnan(order), F.col(order))).alias(_HI),
+        *[F.sum(v).alias(f"{total_prefix}{v}") for v in values])
     pts = points.join(rng, by, "inner") \
         .withColumn(_BUCKET, _bucket_of(F.col(order), F.col(_LO), F.col(_HI), buckets)) \
         .drop(_LO, _HI)

@@ -110,15 +110,8 @@ def roc_points(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL,
     by = list(by)
     pts = running_totals(score_points(scored, by, label, score), by, score,
                          ["pos", "neg", "one"], descending=True)
-    totals = pts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                  F.count(F.lit(1)).alias("D"))
-    if not by:
-        pts = pts.withColumn("__casewise_whole", F.lit(0))
-        totals = totals.withColumn("__casewise_whole", F.lit(0))
-        return pts.join(totals, ["__casewise_whole"]).drop("__casewise_whole") \
-            .withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp", "cum_one": "rank"})
-    return pts.join(totals, by).withColumnsRenamed(
-        {"cum_pos": "tp", "cum_neg": "fp", "cum_one": "rank"})
+    return pts.withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp", "cum_one": "rank",
+                                   "total_pos": "P", "total_neg": "N", "total_one": "D"})
 
 
 def _group_totals(scored: DataFrame, by: Sequence[str], label: str) -> DataFrame:
