@@ -144,6 +144,28 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), drop_intermediate: bool
     return start.unionByName(curve)
 
 
+def precision_recall_curve(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL,
+                           score: str = SCORE) -> DataFrame:
+    """Per group and distinct score s (descending): precision and recall when every row
+    scoring at least s is called positive. Recall is null when the group has no positives."""
+    pts = roc_points(scored, by, label, score)
+    return pts.select(*by, F.col(score).cast("double").alias("threshold"),
+                      (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+                      F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("recall"))
+
+
+def average_precision(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL,
+                      score: str = SCORE) -> DataFrame:
+    """Per group: the sum over distinct scores of (recall gained) x (precision there), the
+    step-wise area under the precision-recall curve; null when the group has no positives."""
+    pts = roc_points(scored, by, label, score)
+    step = F.col("pos") / F.col("P") * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    return pts.groupBy(*by).agg(F.first("P").cast("bigint").alias("positives"),
+                                F.sum(F.when(F.col("P") > 0, step)).alias("ap")) \
+        .select(*by, "positives",
+                F.when(F.col("positives") > 0, F.col("ap")).alias("average_precision"))
+
+
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL,
             score: str = SCORE) -> DataFrame:
     """Exact area under the ROC curve per group: the chance that a random positive scores

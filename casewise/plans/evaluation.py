@@ -84,6 +84,19 @@ def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board.where("winner").select("study", "model", "auc")
 
 
+def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall at every distinct stored score, per study and model: how many
+    alerts a threshold raises and how many of them are right, with the class imbalance of the
+    test rows left as it is."""
+    return metrics.precision_recall_curve(_holdout(spark, tables_dir), GROUP)
+
+
+def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Step-wise area under the precision-recall curve per study and model, a ranking summary
+    that, unlike the ROC area, reflects how rare positives are."""
+    return metrics.average_precision(_holdout(spark, tables_dir), GROUP)
+
+
 def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well stored probabilities match observed outcomes: per study, model and score
     decile, the rows, mean score and share of positives. Models trained on oversampled data
@@ -286,3 +299,17 @@ FROM (SELECT *, CAST(least(greatest(floor(score * 10), 0), 9) AS INTEGER) AS b
       FROM holdout_scores)
 GROUP BY study, model, b
 """
+
+PRECISION_RECALL_CURVE_SQL = f"""
+{_POINTS}
+SELECT study, model, score AS threshold, tp / (tp + fp) AS precision,
+       CASE WHEN P > 0 THEN tp / P END AS recall
+FROM c
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+{_POINTS}
+SELECT study, model, CAST(any_value(P) AS BIGINT) AS positives,
+       CASE WHEN any_value(P) > 0 THEN sum(pos / P * (tp / (tp + fp))) END AS average_precision
+FROM c GROUP BY study, model
+"""

@@ -210,3 +210,21 @@ def load_study_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((run.study.name, loaded.model is not None,
                      ",".join(loaded.inputs) if loaded.model else None, loaded.error))
     return spark.createDataFrame(rows, "study string, loaded boolean, inputs string, error string")
+
+
+def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per study, the winning model's importance of each input feature (tree split gains,
+    normalised to sum to 1), ranked. The pregnancy winner leans almost entirely on M14 and
+    M15, the two answers its label is built from."""
+    from casewise.plans.scoring import train_winner
+
+    rows = []
+    for study in STUDIES:
+        model = train_winner(spark, tables_dir, study, new_run_folder(spark, "importances"))
+        inputs = list(model.stages[0].getInputCols())
+        weights = model.stages[-1].featureImportances.toArray().tolist()
+        ranked = sorted(zip(inputs, weights), key=lambda t: -t[1])
+        rows += [(study.name, type(model.stages[-1]).__name__, i + 1, f, float(w),
+                  f in study.leaked_features) for i, (f, w) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "study string, model string, rank int, feature string, "
+                                       "importance double, leaks boolean")

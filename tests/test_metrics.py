@@ -152,3 +152,18 @@ def test_calibration_rows_add_up(spark, mid_dir):
     cal = metrics.calibration_table(h, ["study", "model"])
     assert cal.agg(F.sum("n_rows")).first()[0] == h.count()
     assert cal.where("bin < 0 or bin > 9").count() == 0
+
+
+def test_average_precision_example(example):
+    # Positives sit at ranks 1, 2 (tied with a negative), 4 and 7 (tied with a negative).
+    got = metrics.average_precision(example, ["study"]).first().average_precision
+    want = 0.25 * 1.0 + 0.25 * (2 / 3) + 0.25 * 0.75 + 0.25 * (4 / 8)
+    assert got == pytest.approx(want)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (evaluation.precision_recall_curve, evaluation.PRECISION_RECALL_CURVE_SQL),
+    (evaluation.average_precision, evaluation.AVERAGE_PRECISION_SQL),
+], ids=["precision_recall_curve", "average_precision"])
+def test_pr_matches_reference_sql(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)

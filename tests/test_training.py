@@ -86,3 +86,13 @@ def test_pregnancy_label_is_learnable_and_leak_free_model_is_weaker(spark, small
     bad = full.where(((F.col("score") > 0.5) & (F.col("prediction") != 1.0))
                      | ((F.col("score") < 0.5) & (F.col("prediction") != 0.0)))
     assert bad.count() == 0
+
+
+def test_feature_importances_show_the_leak(spark, small_dir):
+    rows = training.feature_importances(spark, small_dir).collect()
+    for study in ("pregnancy_risk", "domestic_violence"):
+        mine = [r for r in rows if r.study == study]
+        assert sum(r.importance for r in mine) == pytest.approx(1.0, abs=1e-6)
+        assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
+    top = [r for r in rows if r.study == "pregnancy_risk" and r.rank <= 2]
+    assert any(r.leaks for r in top)
