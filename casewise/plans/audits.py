@@ -198,7 +198,7 @@ def link_births_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
 
 def _all_spellings_sql() -> str:

@@ -92,7 +92,7 @@ def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
 
 PREGNANCY_RISK_LABEL_SQL = f"""

@@ -270,7 +270,7 @@ def feature_list(spark: SparkSession, tables_dir: str, study: Study) -> list[str
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw module tables, for tests
+# Equivalent SQL (DuckDB) over the raw module tables, for tests
 # ---------------------------------------------------------------------------------------
 
 CLEAN_BIRTHS_SQL = f"""

@@ -167,7 +167,7 @@ def score_requests_with(requests: DataFrame, model_root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
 
 _OBJECT_SQL = "coalesce(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false)"

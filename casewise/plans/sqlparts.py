@@ -1,6 +1,6 @@
 """Fragments of DuckDB SQL used to state, in SQL, what some jobs return.
 
-The reference SQL of a job lives beside its code as a module constant; these helpers spell the
+The equivalent SQL of a job lives beside its code as a module constant; these helpers spell the
 shared pieces (key cleaning, lenient number parsing) once, in DuckDB's dialect, where regular
 expressions need the ``'g'`` flag and ``TRY_CAST`` rounds instead of truncating.
 """

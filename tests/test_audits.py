@@ -1,4 +1,4 @@
-"""Key audits, link summaries and label jobs against their reference SQL."""
+"""Key audits, link summaries and label jobs against their equivalent SQL."""
 
 import pytest
 
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
@@ -40,6 +40,6 @@ def test_census_counts_add_up(spark, mid_dir):
     assert totals.violence_rows == n["violence_items"]
 
 
-def test_prevalence_matches_reference_sql(spark, odd_dir):
+def test_prevalence_matches_equivalent_sql(spark, odd_dir):
     assert_same_rows(labels.prevalence_by_area_and_wealth(spark, odd_dir),
                      labels.PREVALENCE_BY_AREA_AND_WEALTH_SQL, odd_dir)

@@ -1,4 +1,4 @@
-"""Cleaned modules and master tables against their reference SQL."""
+"""Cleaned modules and master tables against their equivalent SQL."""
 
 import pytest
 
@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 

@@ -1,4 +1,4 @@
-"""Metric operators: worked example, brute force, and reference SQL on the holdout table."""
+"""Metric operators: worked example, brute force, and equivalent SQL on the holdout table."""
 
 import itertools
 import random
@@ -138,11 +138,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
-def test_calibration_matches_reference_sql(spark, odd_dir):
+def test_calibration_matches_equivalent_sql(spark, odd_dir):
     assert_same_rows(evaluation.calibration_by_decile(spark, odd_dir),
                      evaluation.CALIBRATION_BY_DECILE_SQL, odd_dir)
 
@@ -165,5 +165,5 @@ def test_average_precision_example(example):
     (evaluation.precision_recall_curve, evaluation.PRECISION_RECALL_CURVE_SQL),
     (evaluation.average_precision, evaluation.AVERAGE_PRECISION_SQL),
 ], ids=["precision_recall_curve", "average_precision"])
-def test_pr_matches_reference_sql(spark, odd_dir, job, sql):
+def test_pr_matches_equivalent_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)

@@ -96,3 +96,17 @@ def test_feature_importances_show_the_leak(spark, small_dir):
         assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
     top = [r for r in rows if r.study == "pregnancy_risk" and r.rank <= 2]
     assert any(r.leaks for r in top)
+
+
+def test_a_broken_model_folder_is_reported_not_raised(tmp_path, violence_run):
+    from casewise.sources.models import try_load_model
+    missing = try_load_model(str(tmp_path / "no-model-here"))
+    assert missing.model is None and missing.error
+    damaged = tmp_path / "damaged"
+    (damaged / "metadata").mkdir(parents=True)
+    (damaged / "metadata" / "part-00000").write_text("not a model, made up for the test")
+    broken = try_load_model(str(damaged))
+    assert broken.model is None and broken.error
+    run, _ = violence_run
+    good = try_load_model(run.model_path)
+    assert good.model is not None and good.inputs == run.features
