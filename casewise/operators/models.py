@@ -8,9 +8,11 @@ held-out rows, and evaluates all candidates in one pass over their stacked predi
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.util import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -124,26 +126,36 @@ class Comparison:
 
 def compare_models(split: Split, label: str, features: Sequence[str], study: str,
                    keep: Sequence[str], candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
-                   num_bins: int = metrics.DEFAULT_AUC_BINS) -> Comparison:
+                   num_bins: int = metrics.DEFAULT_AUC_BINS, parallelism: int = 2) -> Comparison:
     """Fit every candidate on the training split and evaluate it on the test split.
 
     A failing candidate gets an ``error`` and no area; the others still run. The winner has
     the highest ROC area (binned into at most ``num_bins`` score bins) above 0, the lower
-    position winning ties; with no such candidate there is no winner.
+    position winning ties; with no such candidate there is no winner. Up to ``parallelism``
+    candidates are fitted at the same time.
     """
     board: list[dict] = []
     models: dict[str, PipelineModel] = {}
     preds: list[DataFrame] = []
-    for cand in candidates:
-        row = {"study": study, "model": cand.name, "position": cand.position, "auc": None,
-               "test_rows": None, "test_positives": None, "winner": False, "error": None}
+
+    def fit(cand: Candidate):
         try:
-            model = fit_pipeline(split.train, features, cand.make(label))
+            return fit_pipeline(split.train, features, cand.make(label)), None
+        except Exception as exc:  # a failed candidate must not stop the comparison
+            return None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+
+    # Candidates are independent fits over the same persisted rows: submit them together so
+    # one candidate's job latency overlaps the other's work.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
+        fitted = list(pool.map(inheritable_thread_target(split.train.sparkSession)(fit),
+                               candidates))
+    for cand, (model, error) in zip(candidates, fitted):
+        row = {"study": study, "model": cand.name, "position": cand.position, "auc": None,
+               "test_rows": None, "test_positives": None, "winner": False, "error": error}
+        if model is not None:
             models[cand.name] = model
             preds.append(predict(model, split.test, keep, label)
                          .withColumn("model", F.lit(cand.name)))
-        except Exception as exc:  # a failed candidate must not stop the comparison
-            row["error"] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
         board.append(row)
 
     stacked = None

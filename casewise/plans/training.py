@@ -9,10 +9,12 @@ every candidate written under ``<model_root>/evaluation/<study>``. The functions
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from casewise.operators.clean import coerce_numeric, select_features
 from casewise.operators.models import (
@@ -113,8 +115,13 @@ def compare_models_violence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_all(spark: SparkSession, tables_dir: str, model_root: str) -> list[StudyRun]:
-    """Train both studies into one model folder."""
-    runs = [train_study(master_frame(spark, tables_dir, s), s, model_root) for s in STUDIES]
+    """Train both studies into one model folder; the studies share nothing, so they are
+    trained at the same time."""
+    def one(study: Study) -> StudyRun:
+        return train_study(master_frame(spark, tables_dir, study), study, model_root)
+
+    with ThreadPoolExecutor(max_workers=len(STUDIES)) as pool:
+        runs = list(pool.map(inheritable_thread_target(spark)(one), STUDIES))
     for r in runs:
         if r.split:
             r.split.release()
