@@ -265,9 +265,10 @@ LINKAGE_SUMMARY_SQL = f"""
 WITH b AS ({_B}), e AS ({_E}), r AS ({_R}), v AS ({_V}),
 ek AS (SELECT k, i, count(*) AS n FROM e GROUP BY ALL),
 rk AS (SELECT k, count(*) AS n FROM r GROUP BY ALL)
-SELECT 'births_extras' AS link, CAST(count(*) AS BIGINT),
-       CAST(count(ek.n) AS BIGINT), CAST(count(*) - count(ek.n) AS BIGINT),
-       CAST(sum(coalesce(ek.n, 1)) AS BIGINT)
+SELECT 'births_extras' AS link, CAST(count(*) AS BIGINT) AS left_rows,
+       CAST(count(ek.n) AS BIGINT) AS matched_rows,
+       CAST(count(*) - count(ek.n) AS BIGINT) AS unmatched_rows,
+       CAST(sum(coalesce(ek.n, 1)) AS BIGINT) AS output_rows
 FROM b LEFT JOIN ek ON b.k = ek.k AND b.i = ek.i
 UNION ALL
 SELECT 'births_respondents', CAST(count(*) AS BIGINT), CAST(count(rk.n) AS BIGINT),
@@ -302,9 +303,10 @@ LINK_BIRTHS_RESPONDENTS_SQL = f"""
 WITH b AS (SELECT {_q.clean_key('caseid')} AS CASEID, midx, m14, m15 FROM births),
 r AS (SELECT {_q.clean_key('caseid')} AS CASEID, v012, v025, v190, v501,
              {_q.text_code('v701')} AS v701, v714, v743a FROM respondents)
-SELECT b.CASEID, CAST(midx AS INTEGER), CAST(m14 AS INTEGER), CAST(m15 AS INTEGER),
-       CAST(v012 AS INTEGER), CAST(v025 AS INTEGER), CAST(v190 AS INTEGER),
-       CAST(v501 AS INTEGER), CAST(v701 AS INTEGER), CAST(v714 AS INTEGER),
-       CAST(v743a AS INTEGER)
+SELECT b.CASEID, CAST(midx AS INTEGER) AS MIDX, CAST(m14 AS INTEGER) AS M14,
+       CAST(m15 AS INTEGER) AS M15, CAST(v012 AS INTEGER) AS V012,
+       CAST(v025 AS INTEGER) AS V025, CAST(v190 AS INTEGER) AS V190,
+       CAST(v501 AS INTEGER) AS V501, CAST(v701 AS INTEGER) AS V701,
+       CAST(v714 AS INTEGER) AS V714, CAST(v743a AS INTEGER) AS V743A
 FROM b LEFT JOIN r ON b.CASEID = r.CASEID
 """

@@ -96,8 +96,8 @@ def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 PREGNANCY_RISK_LABEL_SQL = f"""
-SELECT {_q.clean_key('caseid')} AS CASEID, CAST(midx AS INTEGER), CAST(m14 AS INTEGER),
-       CAST(m15 AS INTEGER),
+SELECT {_q.clean_key('caseid')} AS CASEID, CAST(midx AS INTEGER) AS MIDX,
+       CAST(m14 AS INTEGER) AS M14, CAST(m15 AS INTEGER) AS M15,
        CASE WHEN m14 < 4 OR m15 IN (11, 12, 96) THEN 1 ELSE 0 END AS TARGET_RIESGO
 FROM births
 """
