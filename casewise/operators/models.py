@@ -8,11 +8,9 @@ held-out rows, and evaluates all candidates in one pass over their stacked predi
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.util import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casewise.operators import metrics
 from casewise.operators.sampling import SPLIT, TEST, TRAIN, oversample, random_split_column
-from casewise.session import reliable_checkpoint
+from casewise.session import reliable_checkpoint, run_concurrently
 
 FEATURES = "features"
 SEED = 42
@@ -146,9 +144,9 @@ def compare_models(split: Split, label: str, features: Sequence[str], study: str
 
     # Candidates are independent fits over the same persisted rows: submit them together so
     # one candidate's job latency overlaps the other's work.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
-        fitted = list(pool.map(inheritable_thread_target(split.train.sparkSession)(fit),
-                               candidates))
+    fitted = run_concurrently(split.train.sparkSession,
+                              [lambda c=c: fit(c) for c in candidates],
+                              max_workers=max(1, parallelism))
     for cand, (model, error) in zip(candidates, fitted):
         row = {"study": study, "model": cand.name, "position": cand.position, "auc": None,
                "test_rows": None, "test_positives": None, "winner": False, "error": error}

@@ -18,6 +18,11 @@ TEST = "test"
 SPLIT = "split"
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the table's size as ``n_rows`` (a partial-then-final aggregate)."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+
+
 def filter_class(df: DataFrame, label: str, value: float) -> DataFrame:
     """The rows of one class."""
     return df.where(F.col(label) == value)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casewise.operators import metrics
 from casewise.plans.studies import ALERT_NO, ALERT_YES, PREGNANCY, PROBABILITY_DECIMALS, VIOLENCE
-from casewise.session import new_run_folder
+from casewise.session import new_run_folder, run_concurrently
 from casewise.sources.modules import HOLDOUT_SCORES, read_table
 
 GROUP = ["study", "model"]
@@ -125,14 +125,17 @@ def write_evaluation_tables(scored: DataFrame, out_dir: str, by=GROUP) -> DataFr
     """Write the confusion matrix, classification report, ROC curve and AUC tables of
     ``scored`` under ``out_dir`` as Parquet, and return a per-group summary."""
     by = list(by)
-    metrics.confusion_matrix(scored, by).write.mode("overwrite").parquet(
-        f"{out_dir}/confusion_matrix")
-    metrics.classification_report(scored, by).write.mode("overwrite").parquet(
-        f"{out_dir}/classification_report")
-    metrics.roc_curve(scored, by).write.mode("overwrite").parquet(f"{out_dir}/roc_curve")
-    auc = metrics.roc_auc(scored, by)
-    auc.write.mode("overwrite").parquet(f"{out_dir}/roc_auc")
     spark = scored.sparkSession
+    tables = {
+        "confusion_matrix": metrics.confusion_matrix(scored, by),
+        "classification_report": metrics.classification_report(scored, by),
+        "roc_curve": metrics.roc_curve(scored, by),
+        "roc_auc": metrics.roc_auc(scored, by),
+    }
+    # Four independent writes: run them side by side.
+    run_concurrently(spark, [
+        lambda n=n, t=t: t.write.mode("overwrite").parquet(f"{out_dir}/{n}")
+        for n, t in tables.items()])
     auc = spark.read.parquet(f"{out_dir}/roc_auc")
     counts = scored.groupBy(*by).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

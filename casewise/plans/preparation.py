@@ -27,19 +27,19 @@ from casewise.plans.masters import (
     master_frame,
 )
 from casewise.plans.studies import PREGNANCY, STUDIES, VIOLENCE, Study
-from casewise.session import new_run_folder, reliable_checkpoint
+from casewise.session import new_run_folder, reliable_checkpoint, run_concurrently
 from casewise.sources.masters import read_master, read_master_text, write_master
 
 MASTER_FOLDERS = {PREGNANCY.name: "pregnancy_master", VIOLENCE.name: "violence_master"}
 
 
 def write_masters(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Build both masters and write them as CSV folders under ``out_dir``."""
-    paths = {}
-    for study in STUDIES:
-        path = f"{out_dir}/{MASTER_FOLDERS[study.name]}"
-        write_master(master_frame(spark, tables_dir, study), path)
-        paths[study.name] = path
+    """Build both masters and write them as CSV folders under ``out_dir`` (the two writes
+    are independent jobs and run side by side)."""
+    paths = {s.name: f"{out_dir}/{MASTER_FOLDERS[s.name]}" for s in STUDIES}
+    run_concurrently(spark, [
+        lambda s=s: write_master(master_frame(spark, tables_dir, s), paths[s.name])
+        for s in STUDIES])
     return paths
 
 

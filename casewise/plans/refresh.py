@@ -14,7 +14,7 @@ from casewise.plans.preparation import master_sizes, training_frame_from_text, w
 from casewise.plans.scoring import score_requests_with
 from casewise.plans.studies import STUDIES
 from casewise.plans.training import train_study
-from casewise.session import new_run_folder
+from casewise.session import new_run_folder, run_concurrently
 from casewise.sources.masters import read_master_text
 from casewise.sources.modules import SCORE_REQUESTS, read_table
 
@@ -24,15 +24,17 @@ def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     paths = write_masters(spark, tables_dir, f"{out_dir}/masters")
     sizes = master_sizes(spark, paths)
     model_root = f"{out_dir}/models"
-    winners = []
-    for study in STUDIES:
+
+    def train(study):
         master = training_frame_from_text(read_master_text(spark, paths[study.name]), study)
         run = train_study(master, study, model_root)
         if run.split:
             run.split.release()
         best = [r for r in (run.comparison.leaderboard if run.comparison else []) if r["winner"]]
-        winners.append((study.name, best[0]["model"] if best else None,
-                        best[0]["auc"] if best else None))
+        return (study.name, best[0]["model"] if best else None,
+                best[0]["auc"] if best else None)
+
+    winners = run_concurrently(spark, [lambda s=s: train(s) for s in STUDIES])
     decisions = score_requests_with(read_table(spark, tables_dir, SCORE_REQUESTS), model_root)
     decisions.write.mode("overwrite").parquet(f"{out_dir}/scored_requests")
     scored = spark.read.parquet(f"{out_dir}/scored_requests").groupBy("study").agg(

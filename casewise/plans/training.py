@@ -9,12 +9,10 @@ every candidate written under ``<model_root>/evaluation/<study>``. The functions
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from casewise.operators.clean import coerce_numeric, select_features
 from casewise.operators.models import (
@@ -36,7 +34,7 @@ from casewise.plans import registry
 from casewise.plans.evaluation import write_evaluation_tables
 from casewise.plans.masters import master_frame
 from casewise.plans.studies import PREGNANCY, STUDIES, VIOLENCE, Study
-from casewise.session import new_run_folder
+from casewise.session import new_run_folder, run_concurrently
 from casewise.sources.models import load_model, save_model, try_load_model
 
 
@@ -120,8 +118,7 @@ def train_all(spark: SparkSession, tables_dir: str, model_root: str) -> list[Stu
     def one(study: Study) -> StudyRun:
         return train_study(master_frame(spark, tables_dir, study), study, model_root)
 
-    with ThreadPoolExecutor(max_workers=len(STUDIES)) as pool:
-        runs = list(pool.map(inheritable_thread_target(spark)(one), STUDIES))
+    runs = run_concurrently(spark, [lambda s=s: one(s) for s in STUDIES])
     for r in runs:
         if r.split:
             r.split.release()

@@ -10,8 +10,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
+
+T = TypeVar("T")
 
 OUTPUT_DIR_CONF = "spark.casewise.output.dir"
 
@@ -65,3 +71,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in run:
         os.makedirs(run, exist_ok=False)
     return run
+
+
+def run_concurrently(spark: SparkSession, tasks: Sequence[Callable[[], T]],
+                     max_workers: int | None = None) -> list[T]:
+    """Run independent Spark jobs (writes, fits) from a small thread pool, in order of
+    ``tasks``; Spark schedules their stages side by side, so one job's scheduling latency
+    overlaps another's work. An exception in any task is raised after all have finished."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    wrap = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
+        futures = [pool.submit(wrap(t)) for t in tasks]
+        return [f.result() for f in futures]

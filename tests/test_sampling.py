@@ -111,3 +111,9 @@ CASES = [
 def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql):
     from conftest import assert_same_rows
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_row_count(spark):
+    df = spark.createDataFrame([(1,), (1,), (None,)], "x int")
+    assert sampling.row_count(df).first().n_rows == 3
+    assert sampling.row_count(df.where("false")).first().n_rows == 0
