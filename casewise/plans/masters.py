@@ -38,6 +38,7 @@ from casewise.operators.labels import (
 )
 from casewise.plans import sqlparts as _q
 from casewise.plans.studies import PREGNANCY, VIOLENCE, Study
+from casewise.session import reliable_checkpoint
 from casewise.sources.modules import (
     BIRTH_EXTRAS,
     BIRTHS,
@@ -174,8 +175,9 @@ def pregnancy_master_frame(births: DataFrame, extras: DataFrame, respondents: Da
 
     hot = hot_keys_of(b, [KEY])
     if e_cols:
-        # Extras supply output columns: link them row by row, then the respondents.
-        linked = skew_join(b, e, keys, "left", hot=hot_keys_of(b, keys))
+        # Extras supply output columns: link them row by row, materialise that link (its rows
+        # come out of a shuffle, and salting needs a stable row order), then the respondents.
+        linked = reliable_checkpoint(skew_join(b, e, keys, "left", hot=hot_keys_of(b, keys)))
         linked = skew_join(linked, r, [KEY], "left", hot=hot)
     else:
         # Extras only multiply rows. Their match counts per birth index are folded into one

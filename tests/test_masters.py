@@ -69,3 +69,39 @@ def test_codes_parse_leniently_and_truncate(spark):
                     number_expr("s", T.StringType()).alias("n")).collect()
     assert [r.c for r in got] == [4, 4, None, None, 98, None, None, None, -2, 10, None]
     assert [r.n for r in got] == [4.0, 4.0, None, None, 98.0, None, None, None, -2.7, 10.0, None]
+
+
+def test_extras_with_a_feature_take_the_row_by_row_path(spark):
+    from pyspark.sql import functions as F
+    # Made-up modules: the extras carry the age column V012, so they are linked row by row.
+    births = spark.createDataFrame(
+        [(" 001 2", 1, "3", 2, 21), ("001  2", 2, "", 5, 11), ("002 1", 1, "4", None, 96),
+         ("002 1", 1, "4", None, 96), ("003 1", 1, " 2 ", 7, 31)],
+        "caseid string, midx int, m13 string, m14 int, m15 int")
+    extras = spark.createDataFrame([("0012", 1, 30), ("0012", 1, 31), ("0021", 1, 22)],
+                                   "CASEID string, IDX94 int, V012 int")
+    resp = spark.createDataFrame([("0012", 1, "2", 1, 3), ("0031", 2, " ", 0, 5),
+                                  ("0031", 5, "1", 1, 2)],
+                                 "caseid string, v501 int, v701 string, v714 int, v190 int")
+    spark.conf.set("spark.casewise.join.hotKeyRows", "1")
+    try:
+        got = masters.pregnancy_master_frame(births, extras, resp)
+        rows = sorted(map(tuple, got.collect()))
+    finally:
+        spark.conf.unset("spark.casewise.join.hotKeyRows")
+    b = births.select(F.regexp_replace("caseid", r"\s+", "").alias("CASEID"),
+                      F.col("midx").alias("MIDX"), "m13", "m14", "m15")
+    e = extras.withColumnRenamed("IDX94", "MIDX")
+    r = resp.select(F.regexp_replace("caseid", r"\s+", "").alias("CASEID"), "v501", "v701",
+                    "v714", "v190")
+    plain = b.join(e, ["CASEID", "MIDX"], "left").join(r, "CASEID", "left")
+    assert got.columns[:3] == ["CASEID", "MIDX", "TARGET_RIESGO"]
+    assert len(rows) == plain.count() == 7
+    want = sorted((x.CASEID, x.MIDX,
+                   1 if (x.m14 is not None and x.m14 < 4) or x.m15 in (11, 12, 96) else 0,
+                   float(x.V012 or 0), float(x.v501 or 0), float(x.v714 or 0),
+                   float(x.v701.strip()) if x.v701 and x.v701.strip() else 0.0,
+                   float(x.m13.strip()) if x.m13 and x.m13.strip() else 0.0,
+                   float(x.m14 or 0), float(x.m15 or 0), float(x.v190 or 0))
+                  for x in plain.collect())
+    assert rows == want
