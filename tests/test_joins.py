@@ -43,3 +43,26 @@ def test_anti_join_through_salted_left_join(spark):
     want = left.join(right.select("CASEID").distinct(), ["CASEID"], "left_anti")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.where(F.col("CASEID").isNull()).count() == 1
+
+
+def test_salting_spreads_a_third_of_the_rows(spark):
+    # Made-up rows: one key holds a third of 3,000 left rows.
+    left = spark.createDataFrame([("hot" if i % 3 == 0 else f"k{i}", i) for i in range(3000)],
+                                 "k string, v int")
+    right = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(3000)],
+                                  "k string, w int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def largest_share(df):
+            sizes = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
+            return max(r["count"] for r in sizes) / sum(r["count"] for r in sizes)
+
+        plain = left.join(right, ["k"], "inner")
+        salted = joins.skew_join(left, right, ["k"], "inner", rows_per_salt=100)
+        assert largest_share(plain) >= 1 / 3
+        assert largest_share(salted) < 0.25
+        assert salted.count() == plain.count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
