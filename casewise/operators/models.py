@@ -66,7 +66,7 @@ def fit_pipeline(train: DataFrame, features: Sequence[str], estimator) -> Pipeli
     return Pipeline(stages=[assembler(features), estimator]).fit(train)
 
 
-def positive_probability(probability: str = "probability") -> Column:
+def positive_probability(probability: str | Column = "probability") -> Column:
     """The class-1 probability of an MLlib probability vector; 0.0 if it cannot be read."""
     return F.coalesce(F.get(vector_to_array(probability), 1), F.lit(0.0))
 

@@ -67,9 +67,12 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, sink_dir: str,
     return writer.start(sink_dir)
 
 
-def drain(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_location: str,
-          models: dict[str, PipelineModel], max_files_per_trigger: int = 1) -> int:
-    """Score every file that has arrived and stop; returns the number of micro-batches run.
+def drain_with_progress(spark: SparkSession, source_dir: str, sink_dir: str,
+                        checkpoint_location: str, models: dict[str, PipelineModel],
+                        max_files_per_trigger: int = 1) -> list:
+    """Score every file that has arrived and stop; returns the progress reports of the
+    micro-batches run (Spark keeps at most the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` of them).
 
     Calling it again with the same checkpoint processes only files that arrived since.
     """
@@ -78,7 +81,28 @@ def drain(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_locati
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return len(query.recentProgress)
+    return list(query.recentProgress)
+
+
+def drain(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_location: str,
+          models: dict[str, PipelineModel], max_files_per_trigger: int = 1) -> int:
+    """``drain_with_progress``, returning the number of micro-batches run."""
+    return len(drain_with_progress(spark, source_dir, sink_dir, checkpoint_location, models,
+                                   max_files_per_trigger))
+
+
+def progress_table(spark: SparkSession, progress: list) -> DataFrame:
+    """One row per micro-batch: batch id, rows read, trigger duration and rows per second,
+    to size triggers and spot slow batches."""
+    rows = []
+    for p in progress:
+        duration = (p.durationMs or {}).get("triggerExecution")
+        rate = p.processedRowsPerSecond
+        rows.append((int(p.batchId), int(p.numInputRows),
+                     int(duration) if duration is not None else None,
+                     float(rate) if rate is not None else None))
+    return spark.createDataFrame(rows, "batch_id bigint, input_rows bigint, duration_ms bigint, "
+                                       "rows_per_second double")
 
 
 def read_decisions(spark: SparkSession, sink_dir: str) -> DataFrame:
