@@ -77,9 +77,11 @@ def number_expr(col: str, dtype: T.DataType) -> Column:
 
 
 def truncate_to_int(x: Column) -> Column:
-    """Truncate a double toward zero to an int; values outside the int range are null."""
-    whole = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
-    return whole.try_cast("int")
+    """Truncate a double toward zero to an int; values outside the int range are null.
+
+    A numeric cast to int truncates toward zero; ``try_cast`` turns overflow into null.
+    """
+    return x.try_cast("int")
 
 
 def code_expr(col: str, dtype: T.DataType) -> Column:
