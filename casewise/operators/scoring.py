@@ -117,50 +117,45 @@ def score_study_requests(requests: DataFrame, model: PipelineModel, study: Study
         *keep, *decision_columns(study, valid), error_message(F.col(BAD_FIELDS)).alias(ERROR))
 
 
+def scans_per_request(studies: Sequence[Study] = STUDIES) -> int:
+    """How many times ``score_all_requests`` reads each input row: once per study branch and
+    once for the unknown-study branch."""
+    return len(studies) + 1
+
+
 def score_all_requests(requests: DataFrame, models: dict[str, PipelineModel],
                        studies: Sequence[Study] = STUDIES, keep: Sequence[str] = ("request_id",)
                        ) -> DataFrame:
-    """Decisions for a mixed table of requests, each row decided by its own study's model.
+    """Decisions for a mixed table of requests, each scored by its own study's model.
 
-    One pass: every body is parsed once, checked against its own study's form and widened
-    to the inputs of all models; each model then scores the same rows (its outputs renamed
-    so the next pipeline can run), and each row keeps its own study's result. No filter,
-    union or join is needed, so a stream reads each arriving file once. Both class columns
-    are returned; a row's other study's class is null. Rows of a study without a model, or
+    Each study's rows are selected by a filter on ``study`` (pushed into the scan) and scored
+    by that study's pipeline only, so every row pays for one model; the branches are then
+    stacked. This costs less than running every model over every row, because a model
+    transform is far more expensive per row than reading the row again. The output has both
+    class columns; a row's other study's class is null. Rows of a study without a model, or
     of an unknown study, are kept with an error.
     """
-    inputs = list(dict.fromkeys(c for m in models.values() for c in model_inputs(m)))
-    fields = list(dict.fromkeys([f for s in studies for f in s.request_fields] + inputs))
-    parsed = parse_requests(requests, fields).withColumn(BAD_FIELDS, bad_fields_by_study(studies))
-    scored = align_features(parsed, inputs)
+    class_fields = [s.class_field for s in studies]
+    parts = []
     for s in studies:
+        rows = requests.where(F.col("study") == s.name)
         if s.name in models:
-            scored = (models[s.name].transform(scored)
-                      .withColumnsRenamed({"prediction": f"__casewise_pred_{s.name}",
-                                           "probability": f"__casewise_prob_{s.name}"})
-                      .drop("features", "rawPrediction"))
-
-    study = F.col("study")
-    has_model = study.isin(*[s.name for s in studies if s.name in models])
-    valid = F.col(BAD_FIELDS).isNull() & has_model
-
-    def pick(prefix: str) -> Column:
-        out = F.lit(None)
-        for s in studies:
-            if s.name in models:
-                out = F.when(study == s.name, F.col(f"{prefix}{s.name}")).otherwise(out)
-        return out
-
-    cls = pick("__casewise_pred_").cast("int")
-    prob = positive_probability(pick("__casewise_prob_")) if models else F.lit(None)
-    known = study.isin(*[s.name for s in studies])
-    error = (F.when(~known | study.isNull(), F.lit("unknown study"))
-             .when(~has_model, F.lit("no model for this study"))
-             .otherwise(error_message(F.col(BAD_FIELDS))))
-    return scored.select(
-        *keep, "study",
-        *[F.when(valid & (study == s.name), cls).alias(s.class_field) for s in studies],
-        F.when(valid, F.bround(prob, PROBABILITY_DECIMALS)).cast("double").alias("probabilidad"),
-        F.when(valid, F.when(cls == 1, F.lit(ALERT_YES)).otherwise(F.lit(ALERT_NO)))
-        .alias("alerta"),
-        error.alias(ERROR))
+            scored = score_study_requests(rows, models[s.name], s, [*keep, "study"])
+        else:
+            scored = rows.select(*keep, "study", F.lit(None).cast("int").alias(s.class_field),
+                                 F.lit(None).cast("double").alias("probabilidad"),
+                                 F.lit(None).cast("string").alias("alerta"),
+                                 F.lit("no model for this study").alias(ERROR))
+        parts.append(scored.select(
+            *keep, "study",
+            *[F.col(c) if c == s.class_field else F.lit(None).cast("int").alias(c)
+              for c in class_fields], "probabilidad", "alerta", ERROR))
+    known = [s.name for s in studies]
+    other = requests.where(~F.col("study").isin(*known) | F.col("study").isNull()).select(
+        *keep, "study", *[F.lit(None).cast("int").alias(c) for c in class_fields],
+        F.lit(None).cast("double").alias("probabilidad"), F.lit(None).cast("string").alias("alerta"),
+        F.lit("unknown study").alias(ERROR))
+    out = other
+    for p in parts:
+        out = out.unionByName(p)
+    return out

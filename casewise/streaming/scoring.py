@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from casewise.operators.scoring import score_all_requests
+from casewise.operators.scoring import scans_per_request, score_all_requests
 from casewise.plans.studies import STUDIES
 from casewise.sources.models import load_model
 
@@ -92,17 +92,20 @@ def drain(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_locati
 
 
 def progress_table(spark: SparkSession, progress: list) -> DataFrame:
-    """One row per micro-batch: batch id, rows read, trigger duration and rows per second,
-    to size triggers and spot slow batches."""
+    """One row per micro-batch: batch id, decisions written (one per request), trigger
+    duration, requests per second, and rows read by all scans of the batch (each study's
+    branch reads the batch's files once), to size triggers and spot slow batches."""
+    scans = scans_per_request()
     rows = []
     for p in progress:
         duration = (p.durationMs or {}).get("triggerExecution")
-        rate = p.processedRowsPerSecond
-        rows.append((int(p.batchId), int(p.numInputRows),
+        requests = int(p.numInputRows) // scans
+        rate = requests / (duration / 1000.0) if duration else None
+        rows.append((int(p.batchId), requests,
                      int(duration) if duration is not None else None,
-                     float(rate) if rate is not None else None))
-    return spark.createDataFrame(rows, "batch_id bigint, input_rows bigint, duration_ms bigint, "
-                                       "rows_per_second double")
+                     float(rate) if rate is not None else None, int(p.numInputRows)))
+    return spark.createDataFrame(rows, "batch_id bigint, requests bigint, duration_ms bigint, "
+                                       "requests_per_second double, rows_read bigint")
 
 
 def read_decisions(spark: SparkSession, sink_dir: str) -> DataFrame:
