@@ -1,7 +1,9 @@
 """Scoring jobs over the request log (``score_requests``) and over whole masters.
 
-The winning model of a study is trained from the modules, saved to a fresh folder, and loaded
-once; every request of the study then gets one decision row, invalid ones included.
+The winning model of a study is trained from the modules and saved to a fresh folder (or, when
+this application already trained one from the same unchanged tables, that saved winner is
+reused), then loaded once; every request of the study gets one decision row, invalid ones
+included.
 """
 
 from __future__ import annotations
