@@ -105,3 +105,34 @@ def test_extras_with_a_feature_take_the_row_by_row_path(spark):
                    float(x.m14 or 0), float(x.m15 or 0), float(x.v190 or 0))
                   for x in plain.collect())
     assert rows == want
+
+
+def _exchanges_above(plan: str, marker: str) -> int:
+    """Exchange nodes on the path from the scan line containing ``marker`` to the root."""
+    lines = plan.split("\n")
+    start = next(i for i, line in enumerate(lines) if "FileScan" in line and marker in line)
+
+    def indent(line):
+        return len(line) - len(line.lstrip(" :|+-*("))
+
+    depth = indent(lines[start])
+    count = 0
+    for line in reversed(lines[:start]):
+        d = indent(line)
+        if d < depth:
+            depth = d
+            count += "Exchange" in line
+    return count
+
+
+def test_births_cross_one_shuffle(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = masters.pregnancy_master(spark, small_dir)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # the births scan is the one reading m13; its rows are shuffled once, on the case key
+    assert _exchanges_above(plan, "m13") == 1
