@@ -136,3 +136,16 @@ def test_births_cross_one_shuffle(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # the births scan is the one reading m13; its rows are shuffled once, on the case key
     assert _exchanges_above(plan, "m13") == 1
+
+
+def test_violence_items_cross_one_shuffle(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = masters.violence_master(spark, small_dir)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # the item scan is the one reading d101a; the label is computed before the link
+    assert _exchanges_above(plan, "d101a") == 1
