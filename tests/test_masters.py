@@ -1,5 +1,7 @@
 """Cleaned modules and master tables against their equivalent SQL."""
 
+import re
+
 import pytest
 
 from casewise.plans import masters
@@ -107,13 +109,21 @@ def test_extras_with_a_feature_take_the_row_by_row_path(spark):
     assert rows == want
 
 
+_NODE = re.compile(r"^([ :|]*)(\+- )?(\*\(\d+\) )?[A-Z]")
+
+
 def _exchanges_above(plan: str, marker: str) -> int:
-    """Exchange nodes on the path from the scan line containing ``marker`` to the root."""
-    lines = plan.split("\n")
+    """Exchange nodes on the path from the scan line containing ``marker`` to the root.
+
+    Only lines that start a plan node count; expressions may print raw line breaks (the
+    trimmed white-space set holds one), and their continuation lines are skipped.
+    """
+    lines = [line for line in plan.split("\n") if _NODE.match(line)]
     start = next(i for i, line in enumerate(lines) if "FileScan" in line and marker in line)
 
     def indent(line):
-        return len(line) - len(line.lstrip(" :|+-*("))
+        m = _NODE.match(line)
+        return len(m.group(1)) + (3 if m.group(2) else 0)
 
     depth = indent(lines[start])
     count = 0
