@@ -15,8 +15,8 @@ SHINGLE_WORDS = 5
 #: Texts are hashed in runs of about this many bytes, which bounds the arrays in memory.
 RUN_BYTES = 1 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -78,7 +78,7 @@ class WordHasher:
         n = len(data)
         if len(self._up) <= n:
             self._up, self._down = powers(_BASE, n + 1), powers(_BASE_INVERSE, n + 1)
-        data = _LOWER[data]
+        data = LOWER[data]
         inside = ~_SPACE[data]
         before = np.zeros(n + 1, dtype=bool)
         before[1:] = inside
