@@ -1,0 +1,45 @@
+"""Connected components of a graph held as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casewise.session import reliable_checkpoint
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the smallest id reachable) for every id in ``edges``, which
+    has columns ``a`` and ``b`` of one orderable type.
+
+    Each round links every vertex's larger neighbours, then its smaller ones, to the smallest
+    vertex around it, until each component is a star. That takes about as many rounds as the
+    logarithm of the longest path. Only minima are gathered by vertex, so a vertex with very
+    many neighbours doesn't fill one task.
+    """
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    edges = reliable_checkpoint(
+        edges.where("a <> b").select(high.alias("a"), low.alias("b")).distinct())
+    state = _state(edges)
+    while state[0]:
+        both = edges.union(edges.select("b", "a"))
+        around = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        edges = (both.join(around, "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        below = edges.groupBy("a").agg(F.min("b").alias("least"))
+        edges = reliable_checkpoint(
+            edges.join(below, "a")
+            .select(F.inline(F.array(F.struct("a", F.col("least").alias("b")),
+                                     F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+            .where("a <> b").distinct())
+        new = _state(edges)
+        if new == state:
+            break
+        state = new
+    centres = edges.select(F.col("b").alias("id")).distinct()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+        centres.select("id", F.col("id").alias("component")))
