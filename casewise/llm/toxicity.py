@@ -140,6 +140,29 @@ def fit_on(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
     return fit(rows["text"].combine_chunks(), toxic, weight)
 
 
+def _score(model: ToxicityModel, slots: np.ndarray, texts: pa.Array) -> np.ndarray:
+    data, starts = text_bytes(texts)
+    total = np.full(len(texts), model.intercept)
+    for first, last in runs(starts):
+        part = starts[first:last + 1]
+        row, slot = _distinct(data[part[0]:part[-1]], part - part[0], slots)
+        total[first:last] += np.bincount(row, model.weights[slot], last - first)
+    return 1 / (1 + np.exp(-total))
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, text: str = "text",
+               below: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores under ``below``, with all their columns."""
+    at = docs.columns.index(text)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = _slots(model.buckets)
+        for batch in batches:
+            yield batch.filter(pa.array(_score(model, slots, batch.column(at)) < below))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def score(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text"
           ) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for toxic) of every text, read whole.
@@ -149,14 +172,9 @@ def score(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: s
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _slots(model.buckets)
         for batch in batches:
-            data, starts = text_bytes(batch.column(1))
-            total = np.full(batch.num_rows, model.intercept)
-            for first, last in runs(starts):
-                part = starts[first:last + 1]
-                row, slot = _distinct(data[part[0]:part[-1]], part - part[0], slots)
-                total[first:last] += np.bincount(row, model.weights[slot], last - first)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(1 / (1 + np.exp(-total)))], names=["doc_id", "score"])
+                [batch.column(0), pa.array(_score(model, slots, batch.column(1)))],
+                names=["doc_id", "score"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(doc_id, text).mapInArrow(scored, f"doc_id {kind}, score double")
