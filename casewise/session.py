@@ -7,7 +7,6 @@ and the optional output root ``spark.casewise.output.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -56,7 +55,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
-    """Create and return a fresh folder for the outputs of one job run.
+    """Name a fresh folder for the outputs of one job run; the first write creates it.
 
     The root is ``spark.casewise.output.dir`` when set, else a ``casewise-runs`` folder inside
     the session's checkpoint folder. Every call gets its own sub-folder, so runs never write
@@ -66,10 +65,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/casewise-runs"
     run = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if run.startswith("file:"):
-        os.makedirs(run[len("file:"):], exist_ok=False)
-    elif "://" not in run:
-        os.makedirs(run, exist_ok=False)
     return run
 
 
