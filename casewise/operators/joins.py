@@ -15,75 +15,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_CONF = "spark.casewise.join.hotKeyRows"
-MAX_HOT_KEYS_CONF = "spark.casewise.join.maxHotKeys"
-MAX_SALTS_CONF = "spark.casewise.join.maxSalts"
-
-DEFAULT_HOT_KEY_ROWS = 200_000
-DEFAULT_MAX_HOT_KEYS = 1_000
-DEFAULT_MAX_SALTS = 512
-
 _SALT = "__casewise_salt"
 _SALTS = "__casewise_salts"
 _N = "__casewise_n"
 
 
-def _conf_int(spark: SparkSession, key: str, default: int) -> int:
-    value = spark.conf.get(key, None)
-    return int(value) if value else default
-
-
-def hot_keys(left: DataFrame, on: Sequence[str], rows_per_salt: int, max_hot_keys: int,
-             max_salts: int) -> DataFrame:
-    """Keys of ``left`` holding more than ``rows_per_salt`` rows, with a salt count each.
+def hot_keys(left: DataFrame, on: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Keys of ``left`` that hold more than an even share of its rows, with a salt count each.
 
-    The count is a partial-then-final aggregate over the key columns only. At most
-    ``max_hot_keys`` keys are kept (the largest first), so the table has a proven size bound
-    and is safe to broadcast; keys beyond the bound still join correctly, unsalted.
+    ``slices`` is how many tasks share the rows, by default ``spark.sql.shuffle.partitions``.
+    A key gets as many salts as its rows fill even shares, however many that is. At most
+    ``slices`` keys can hold more than one share, so the table is small enough to broadcast.
     """
+    slices = slices or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias(_N))
-    salts = F.least(F.ceil(F.col(_N) / F.lit(rows_per_salt)), F.lit(max_salts)).cast("int")
-    return (counts.where(F.col(_N) > rows_per_salt)
-            .orderBy(F.col(_N).desc())
-            .limit(max_hot_keys)
-            .select(*on, salts.alias(_SALTS)))
-
-
-def hot_keys_of(left: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``hot_keys`` with the session's thresholds."""
-    spark = left.sparkSession
-    return hot_keys(left, list(on),
-                    _conf_int(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS),
-                    _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS),
-                    _conf_int(spark, MAX_SALTS_CONF, DEFAULT_MAX_SALTS))
+    share = counts.agg(F.sum(_N)).scalar() / F.lit(slices)
+    return (counts.withColumn(_SALTS, F.ceil(F.col(_N) / share).cast("int"))
+            .where(F.col(_SALTS) > 1).drop(_N))
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
-              rows_per_salt: int | None = None, max_hot_keys: int | None = None,
-              max_salts: int | None = None, seed: int = 17,
+              slices: int | None = None, seed: int = 17,
               hot: DataFrame | None = None) -> DataFrame:
     """``left.join(right, on, how)`` for ``how`` in inner/left, salting hot left keys.
 
-    Thresholds default to the session settings ``spark.casewise.join.hotKeyRows`` (rows one
-    task should receive per key), ``spark.casewise.join.maxHotKeys`` and
-    ``spark.casewise.join.maxSalts``. ``hot`` may pass a table made by ``hot_keys`` from a
-    cheaper source with the same key distribution (for instance the base table of a chain of
-    links), so that a joined left side is not computed twice.
+    ``hot`` may pass a table made by ``hot_keys`` from a cheaper source with the same key
+    distribution (for instance the base table of a chain of links), so that a joined left side
+    is not computed twice; else ``slices`` is handed to ``hot_keys``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join supports inner and left joins, not {how!r}")
-    spark = left.sparkSession
-    rows_per_salt = rows_per_salt or _conf_int(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-    max_hot_keys = max_hot_keys or _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-    max_salts = max_salts or _conf_int(spark, MAX_SALTS_CONF, DEFAULT_MAX_SALTS)
     on = list(on)
-
-    if hot is None:
-        hot = hot_keys(left, on, rows_per_salt, max_hot_keys, max_salts)
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot_keys(left, on, slices) if hot is None else hot)
     # A left row of a hot key draws one salt in [0, salts); rand is seeded per partition, so a
     # recomputed partition of the same input draws the same salts.
     salted_left = (left.join(hot, on, "left")

@@ -26,7 +26,7 @@ from casewise.operators.clean import (
     rename_present,
 )
 from casewise.operators.joins import (
-    hot_keys_of,
+    hot_keys,
     key_multiplicity,
     skew_join,
 )
@@ -173,11 +173,11 @@ def pregnancy_master_frame(births: DataFrame, extras: DataFrame, respondents: Da
     m15 = code_of(b, "M15") if "M15" in b.columns else F.lit(None).cast("int")
     b = b.withColumn(PREGNANCY.label, pregnancy_risk(m14, m15))
 
-    hot = hot_keys_of(b, [KEY])
+    hot = hot_keys(b, [KEY])
     if e_cols:
         # Extras supply output columns: link them row by row, materialise that link (its rows
         # come out of a shuffle, and salting needs a stable row order), then the respondents.
-        linked = reliable_checkpoint(skew_join(b, e, keys, "left", hot=hot_keys_of(b, keys)))
+        linked = reliable_checkpoint(skew_join(b, e, keys, "left", hot=hot_keys(b, keys)))
         linked = skew_join(linked, r, [KEY], "left", hot=hot)
     else:
         # Extras only multiply rows. Their match counts per birth index are folded into one

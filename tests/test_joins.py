@@ -18,22 +18,28 @@ def test_salted_join_equals_plain_join(spark):
     left, right = _frames(spark)
     for how in ("inner", "left"):
         plain = left.join(right, ["k"], how)
-        salted = joins.skew_join(left, right, ["k"], how, rows_per_salt=40)
+        salted = joins.skew_join(left, right, ["k"], how, slices=24)
         assert salted.count() == plain.count()
         assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
 
 def test_hot_key_is_spread(spark):
     left, _ = _frames(spark)
-    hot = joins.hot_keys(left, ["k"], rows_per_salt=40, max_hot_keys=10, max_salts=64).collect()
+    hot = joins.hot_keys(left, ["k"], slices=24).collect()
     assert [(r[0], r[1]) for r in hot] == [("hot", 8)]
 
 
 def test_hot_key_table_is_bounded(spark):
     rows = [(f"k{i % 20}",) for i in range(2000)]
     df = spark.createDataFrame(rows, "k string")
-    hot = joins.hot_keys(df, ["k"], rows_per_salt=10, max_hot_keys=5, max_salts=64)
-    assert hot.count() == 5
+    assert joins.hot_keys(df, ["k"], slices=30).count() == 20
+    assert joins.hot_keys(df, ["k"], slices=20).count() == 0
+
+
+def test_many_hot_keys_are_all_salted(spark):
+    df = spark.range(1500 * 5).selectExpr("id % 1500 as k").union(
+        spark.range(2000).selectExpr("id + 10000 as k"))
+    assert joins.hot_keys(df, ["k"], slices=3000).count() == 1500
 
 
 def test_anti_join_through_salted_left_join(spark):
@@ -59,7 +65,7 @@ def test_salting_spreads_a_third_of_the_rows(spark):
             return max(r["count"] for r in sizes) / sum(r["count"] for r in sizes)
 
         plain = left.join(right, ["k"], "inner")
-        salted = joins.skew_join(left, right, ["k"], "inner", rows_per_salt=100)
+        salted = joins.skew_join(left, right, ["k"], "inner", slices=30)
         assert largest_share(plain) >= 1 / 3
         assert largest_share(salted) < 0.25
         assert salted.count() == plain.count() == 3000
