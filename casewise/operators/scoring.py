@@ -32,12 +32,15 @@ BAD_FIELDS = "bad_fields"
 ERROR = "error"
 _PARSED = "__casewise_parsed"
 _CORRUPT = "__casewise_corrupt"
+_BODY = "body"
+_WHOLE = "__casewise_whole"
 BAD_BODY = "body"
 
 
 def _body_schema(fields: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(_CORRUPT, T.StringType())])
+    body = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    return T.StructType([T.StructField(_BODY, body), T.StructField(_WHOLE, T.IntegerType()),
+                         T.StructField(_CORRUPT, T.StringType())])
 
 
 def parse_requests(df: DataFrame, fields: Sequence[str] = REQUEST_FIELDS, body: str = BODY
@@ -48,13 +51,20 @@ def parse_requests(df: DataFrame, fields: Sequence[str] = REQUEST_FIELDS, body:
     that reads as a finite number after trimming; missing fields, JSON null, NaN, other text
     and every field of a body that is not a JSON object are null. Each body is parsed once.
     """
-    parsed = F.from_json(F.col(body), _body_schema(fields),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    out = df.withColumn(_PARSED, parsed)
-    is_object = F.col(_PARSED).isNotNull() & F.col(f"{_PARSED}.{_CORRUPT}").isNull()
+    # The parser stops after the first value. Set in an object with a mark behind it, a body
+    # counts only if it is one whole value: anything after it hides the mark.
+    framed = F.concat(F.lit(f'{{"{_BODY}":'), F.col(body), F.lit(f',"{_WHOLE}":1}}'))
+    parsed = F.from_json(framed, _body_schema(fields),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                          "allowSingleQuotes": "false"})
+    # A generator keeps filters above it, which would otherwise repeat the parsing.
+    out = df.select("*", F.explode(F.array(parsed)).alias(_PARSED))
+    is_object = F.coalesce(F.col(f"{_PARSED}.{_BODY}").isNotNull()
+                           & (F.col(f"{_PARSED}.{_WHOLE}") == 1)
+                           & F.col(f"{_PARSED}.{_CORRUPT}").isNull(), F.lit(False))
     out = out.withColumn(IS_OBJECT, is_object)
     return out.withColumns({
-        f: F.when(F.col(IS_OBJECT), text_to_number(F.col(f"{_PARSED}.{f}"))) for f in fields
+        f: F.when(F.col(IS_OBJECT), text_to_number(F.col(f"{_PARSED}.{_BODY}.{f}"))) for f in fields
     }).drop(_PARSED)
 
 
@@ -117,12 +127,6 @@ def score_study_requests(requests: DataFrame, model: PipelineModel, study: Study
         *keep, *decision_columns(study, valid), error_message(F.col(BAD_FIELDS)).alias(ERROR))
 
 
-def scans_per_request(studies: Sequence[Study] = STUDIES) -> int:
-    """How many times ``score_all_requests`` reads each input row: once per study branch and
-    once for the unknown-study branch."""
-    return len(studies) + 1
-
-
 def score_all_requests(requests: DataFrame, models: dict[str, PipelineModel],
                        studies: Sequence[Study] = STUDIES, keep: Sequence[str] = ("request_id",)
                        ) -> DataFrame:

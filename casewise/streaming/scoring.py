@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from casewise.operators.scoring import scans_per_request, score_all_requests
+from casewise.operators.scoring import score_all_requests
 from casewise.plans.studies import STUDIES
 from casewise.sources.models import load_model
 
@@ -67,12 +67,9 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, sink_dir: str,
     return writer.start(sink_dir)
 
 
-def drain_with_progress(spark: SparkSession, source_dir: str, sink_dir: str,
-                        checkpoint_location: str, models: dict[str, PipelineModel],
-                        max_files_per_trigger: int = 1) -> list:
-    """Score every file that has arrived and stop; returns the progress reports of the
-    micro-batches run (Spark keeps at most the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` of them).
+def drain(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_location: str,
+          models: dict[str, PipelineModel], max_files_per_trigger: int = 1) -> None:
+    """Score every file that has arrived and stop.
 
     Calling it again with the same checkpoint processes only files that arrived since.
     """
@@ -81,31 +78,6 @@ def drain_with_progress(spark: SparkSession, source_dir: str, sink_dir: str,
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return list(query.recentProgress)
-
-
-def drain(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_location: str,
-          models: dict[str, PipelineModel], max_files_per_trigger: int = 1) -> int:
-    """``drain_with_progress``, returning the number of micro-batches run."""
-    return len(drain_with_progress(spark, source_dir, sink_dir, checkpoint_location, models,
-                                   max_files_per_trigger))
-
-
-def progress_table(spark: SparkSession, progress: list) -> DataFrame:
-    """One row per micro-batch: batch id, decisions written (one per request), trigger
-    duration, requests per second, and rows read by all scans of the batch (each study's
-    branch reads the batch's files once), to size triggers and spot slow batches."""
-    scans = scans_per_request()
-    rows = []
-    for p in progress:
-        duration = (p.durationMs or {}).get("triggerExecution")
-        requests = int(p.numInputRows) // scans
-        rate = requests / (duration / 1000.0) if duration else None
-        rows.append((int(p.batchId), requests,
-                     int(duration) if duration is not None else None,
-                     float(rate) if rate is not None else None, int(p.numInputRows)))
-    return spark.createDataFrame(rows, "batch_id bigint, requests bigint, duration_ms bigint, "
-                                       "requests_per_second double, rows_read bigint")
 
 
 def read_decisions(spark: SparkSession, sink_dir: str) -> DataFrame:

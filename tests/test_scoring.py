@@ -111,3 +111,14 @@ def test_rescore_master_agrees_with_label(spark, small_dir, model):
     agree = out.withColumn("i", F.monotonically_increasing_id()).join(both, "i") \
         .where(F.col("riesgo") == F.col("TARGET_RIESGO")).count()
     assert agree / master.count() >= 0.9
+
+
+def test_only_whole_json_objects_are_accepted(spark):
+    # Made-up bodies; all but the first two are not JSON objects.
+    bodies = ['{"M14": 3}', ' {"M14": "3"} \n', '{"M14": 3} x', '{"M14": 3} {"M14": 4}',
+              '{"M14": 3}}', '{"M14": 3}]', "{'M14': 3}", '{"M14": 3},{"M14": 4}', "[]", "null",
+              "", "3", None, '{"M14": 3']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    rows = scoring.parse_requests(df, ["M14"]).orderBy("i").collect()
+    assert [r.is_object for r in rows] == [True] * 2 + [False] * (len(bodies) - 2)
+    assert [r.M14 for r in rows] == [3.0, 3.0] + [None] * (len(bodies) - 2)

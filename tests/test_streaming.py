@@ -1,5 +1,7 @@
 """The scoring stream: equal to batch scoring, exactly once across a stop and restart."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,8 +40,9 @@ def test_stream_equals_batch_and_survives_restart(spark, models, tmp_path):
     first, second = _requests(spark, 0, 60), _requests(spark, 60, 40)
     first.write.mode("append").parquet(landing)
     first.where("request_id % 2 = 0").write.mode("append").parquet(landing)
-    batches = stream.drain(spark, landing, sink, ckpt, models)
-    assert batches >= 2
+    stream.drain(spark, landing, sink, ckpt, models)
+    batches = [f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()]
+    assert len(batches) >= 2
     mid = stream.read_decisions(spark, sink).count()
     assert mid == 90
     second.write.mode("append").parquet(landing)
