@@ -184,13 +184,16 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL,
 
 def roc_auc_binned(scored: DataFrame, by: Sequence[str] = (), num_bins: int = DEFAULT_AUC_BINS,
                    label: str = LABEL, score: str = SCORE) -> DataFrame:
-    """Area under the ROC curve after merging consecutive distinct scores into at most
-    ``num_bins`` bins of equal score count; exact when a group has at most ``num_bins``
-    distinct scores. Null when a class is empty."""
+    """Area under the ROC curve after merging neighbouring scores into at most ``num_bins``
+    bins. Exact when a group has at most ``num_bins`` distinct scores; else a bin spans equal
+    steps of the mean of both classes' cumulative shares, so that the error stays under
+    ``2 / num_bins`` however the scores cluster. Null when a class is empty."""
     by = list(by)
     pts = roc_points(scored, by, label, score)
-    per_bin = F.ceil(F.col("D") / F.lit(num_bins))
-    pts = pts.withColumn("bin", F.floor((F.col("rank") - 1) / per_bin))
+    before = ((F.col("tp") - F.col("pos")) / F.greatest("P", F.lit(1))
+              + (F.col("fp") - F.col("neg")) / F.greatest("N", F.lit(1))) / 2
+    pts = pts.withColumn("bin", F.when(F.col("D") <= num_bins, F.col("rank")).otherwise(
+        F.least(F.floor(before * num_bins), F.lit(num_bins - 1))))
     bins = pts.groupBy(*by, "bin").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.max("tp").alias("tp"),
         F.first("P").alias("P"), F.first("N").alias("N"))

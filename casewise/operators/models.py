@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -114,65 +115,72 @@ def training_split(prepared: DataFrame, label: str, seed: int = SEED,
     return Split(train.persist(StorageLevel.MEMORY_AND_DISK), test)
 
 
+def error_line(exc: Exception) -> str:
+    """An exception's type and the first line of its message, if it has one."""
+    lines = str(exc).splitlines() or [""]
+    return f"{type(exc).__name__}: {lines[0][:500]}"
+
+
 @dataclass
 class Comparison:
     leaderboard: list[dict]
     models: dict[str, PipelineModel]
-    predictions: DataFrame | None
+    scored: list[DataFrame]
     winner: str | None
 
+    @property
+    def predictions(self) -> DataFrame | None:
+        """The test rows as scored by every candidate that worked."""
+        return reduce(DataFrame.unionByName, self.scored) if self.scored else None
+
+    def release(self) -> None:
+        for scored in self.scored:
+            scored.unpersist()
+
 
 def compare_models(split: Split, label: str, features: Sequence[str], study: str,
                    keep: Sequence[str], candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
-                   num_bins: int = metrics.DEFAULT_AUC_BINS, parallelism: int = 2) -> Comparison:
+                   parallelism: int = 2) -> Comparison:
     """Fit every candidate on the training split and evaluate it on the test split.
 
-    A failing candidate gets an ``error`` and no area; the others still run. The winner has
-    the highest ROC area (binned into at most ``num_bins`` score bins) above 0, the lower
-    position winning ties; with no such candidate there is no winner. Up to ``parallelism``
+    A candidate that fails to fit, score or be evaluated gets an ``error`` and no area; the
+    others still run. The winner has the highest exact ROC area above 0, the lower position
+    winning ties; with no such candidate there is no winner. Up to ``parallelism``
     candidates are fitted at the same time.
     """
     board: list[dict] = []
     models: dict[str, PipelineModel] = {}
     preds: list[DataFrame] = []
 
-    def fit(cand: Candidate):
+    def attempt(cand: Candidate):
+        """The fitted model, its persisted predictions and their area and counts."""
+        scored = None
         try:
-            return fit_pipeline(split.train, features, cand.make(label)), None
+            model = fit_pipeline(split.train, features, cand.make(label))
+            # The area, the counts and the evaluation tables all read them: score once.
+            scored = predict(model, split.test, keep, label).withColumn(
+                "model", F.lit(cand.name)).persist(StorageLevel.MEMORY_AND_DISK)
+            counts = scored.agg(F.count(F.lit(1)).alias("test_rows"),
+                                F.count_if(F.col("label") == 1.0).alias("test_positives")).first()
+            area = metrics.roc_auc(scored, ["model"]).first()
+            return model, scored, {**counts.asDict(), "auc": area["auc"] if area else None}, None
         except Exception as exc:  # a failed candidate must not stop the comparison
-            return None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+            if scored is not None:
+                scored.unpersist()
+            return None, None, {}, error_line(exc)
 
     # Candidates are independent fits over the same persisted rows: submit them together so
     # one candidate's job latency overlaps the other's work.
-    fitted = run_concurrently(split.train.sparkSession,
-                              [lambda c=c: fit(c) for c in candidates],
-                              max_workers=max(1, parallelism))
-    for cand, (model, error) in zip(candidates, fitted):
-        row = {"study": study, "model": cand.name, "position": cand.position, "auc": None,
-               "test_rows": None, "test_positives": None, "winner": False, "error": error}
+    tried = run_concurrently(split.train.sparkSession,
+                             [lambda c=c: attempt(c) for c in candidates],
+                             max_workers=max(1, parallelism))
+    for cand, (model, scored, found, error) in zip(candidates, tried):
+        board.append({"study": study, "model": cand.name, "position": cand.position, "auc": None,
+                      "test_rows": None, "test_positives": None, "winner": False,
+                      "error": error, **found})
         if model is not None:
             models[cand.name] = model
-            preds.append(predict(model, split.test, keep, label)
-                         .withColumn("model", F.lit(cand.name)))
-        board.append(row)
-
-    stacked = None
-    if preds:
-        stacked = preds[0]
-        for p in preds[1:]:
-            stacked = stacked.unionByName(p)
-        # Areas, counts and the evaluation tables all read the predictions: score once.
-        stacked = stacked.persist(StorageLevel.MEMORY_AND_DISK)
-        areas = metrics.roc_auc_binned(stacked, ["model"], num_bins=num_bins)
-        counts = stacked.groupBy("model").agg(
-            F.count(F.lit(1)).alias("test_rows"),
-            F.count_if(F.col("label") == 1.0).alias("test_positives"))
-        got = {r["model"]: r for r in counts.join(areas, "model", "left").collect()}
-        for row in board:
-            if row["model"] in got:
-                r = got[row["model"]]
-                row["auc"], row["test_rows"], row["test_positives"] = \
-                    r["auc"], r["test_rows"], r["test_positives"]
+            preds.append(scored)
     eligible = [r for r in board if r["auc"] is not None and r["auc"] == r["auc"]
                 and r["auc"] > 0]
     winner = None
@@ -180,7 +188,7 @@ def compare_models(split: Split, label: str, features: Sequence[str], study: str
         best = max(eligible, key=lambda r: (r["auc"], -r["position"]))
         best["winner"] = True
         winner = best["model"]
-    return Comparison(board, models, stacked, winner)
+    return Comparison(board, models, preds, winner)
 
 
 LEADERBOARD_SCHEMA = ("study string, model string, position int, auc double, test_rows bigint, "

@@ -97,7 +97,7 @@ def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.average_precision(_holdout(spark, tables_dir), GROUP)
 
 
-def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calibration_by_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well stored probabilities match observed outcomes: per study, model and score
     decile, the rows, mean score and share of positives. Models trained on oversampled data
     score above the observed rate, which this table makes visible."""
@@ -294,7 +294,7 @@ FROM holdout_scores h JOIN a USING (study, model)
 GROUP BY h.study, h.model
 """
 
-CALIBRATION_BY_DECILE_SQL = """
+CALIBRATION_BY_SCORE_RANGE_SQL = """
 SELECT study, model, b AS bin, b / 10 AS lower, (b + 1) / 10 AS upper,
        CAST(count(*) AS BIGINT) AS n_rows, avg(score) AS mean_score,
        avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate

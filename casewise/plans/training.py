@@ -77,8 +77,7 @@ def train_study(master: DataFrame, study: Study, model_root: str,
     if write_tables and comparison.predictions is not None:
         write_evaluation_tables(comparison.predictions.withColumn("study", F.lit(study.name)),
                                 f"{model_root}/evaluation/{study.name}")
-    if comparison.predictions is not None:
-        comparison.predictions.unpersist()
+    comparison.release()
     path = None
     if comparison.winner:
         path = f"{model_root}/{study.model_folder}"

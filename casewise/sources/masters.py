@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Keep white space and empty strings exactly as they are: clean keys may hold a no-break
-# space, and the text must read back to the same values.
+# space or be empty, and the text must read back to the same values, so nulls have a mark.
 _TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                 "ignoreTrailingWhiteSpace": "false"}
+                 "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
 
 
 def write_master(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -24,7 +24,7 @@ def write_master(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def read_master_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a master folder back with every column as text (empty fields are null)."""
+    """Read a master folder back with every column as text (null where a value was null)."""
     return spark.read.options(**_TEXT_OPTIONS).csv(path)
 
 

@@ -143,8 +143,8 @@ def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql):
 
 
 def test_calibration_matches_equivalent_sql(spark, odd_dir):
-    assert_same_rows(evaluation.calibration_by_decile(spark, odd_dir),
-                     evaluation.CALIBRATION_BY_DECILE_SQL, odd_dir)
+    assert_same_rows(evaluation.calibration_by_score_range(spark, odd_dir),
+                     evaluation.CALIBRATION_BY_SCORE_RANGE_SQL, odd_dir)
 
 
 def test_calibration_rows_add_up(spark, mid_dir):
@@ -167,3 +167,12 @@ def test_average_precision_example(example):
 ], ids=["precision_recall_curve", "average_precision"])
 def test_pr_matches_equivalent_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_binned_area_stays_close_for_clustered_scores(spark):
+    # Made-up scores: most rows tie at two scores, and a long tail has over 1000 others.
+    df = spark.range(6000).selectExpr(
+        "case when id < 2000 then 0.9 when id < 4000 then 0.1 else id / 1e7 end as score",
+        "case when id < 2000 then 1.0 when id < 4000 then 0.0 else id % 2 end * 1D as label")
+    exact, binned = metrics.roc_auc(df).first().auc, metrics.roc_auc_binned(df).first().auc
+    assert abs(exact - binned) < 0.005

@@ -110,3 +110,19 @@ def test_a_broken_model_folder_is_reported_not_raised(tmp_path, violence_run):
     run, _ = violence_run
     good = try_load_model(run.model_path)
     assert good.model is not None and good.inputs == run.features
+
+
+def test_a_failing_candidate_leaves_the_other_as_winner(spark):
+    from casewise.operators.models import Candidate, compare_models, random_forest, training_split
+
+    def unusable(label):
+        raise RuntimeError("")
+
+    rows = [(i, float(i % 10), int(i % 10 > 6)) for i in range(200)]
+    split = training_split(spark.createDataFrame(rows, "k long, x double, y int"), "y")
+    got = compare_models(split, "y", ["x"], "made-up", ["k"], [
+        Candidate("broken", 0, unusable), Candidate("forest", 1, random_forest)])
+    assert got.winner == "forest" and got.leaderboard[0]["error"] == "RuntimeError: "
+    assert got.leaderboard[1]["auc"] == 1.0 and got.leaderboard[0]["auc"] is None
+    got.release()
+    split.release()
