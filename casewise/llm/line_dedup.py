@@ -11,8 +11,10 @@ MIN_DOCUMENTS = 2
 
 def line_key(line: Column) -> Column:
     """The line without outer white space and with A-Z in lower case."""
-    stripped = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z", "")
-    return F.translate(stripped, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    line = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
+    # ``lower`` is much faster than ``translate`` but changes letters beyond A-Z too.
+    return F.when(F.octet_length(line) == F.char_length(line), F.lower(line)).otherwise(
+        F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
