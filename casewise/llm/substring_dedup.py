@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise.llm.shingles import mix, runs, text_bytes
@@ -222,11 +222,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     digest = F.unhex(F.md5("text"))
     firsts = docs.groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("doc_id"))
     distinct = docs.join(firsts.select("doc_id"), "doc_id")
-    hashes = _hashes(distinct).repartition("hash")
-    shared = hashes.groupBy("hash").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")) \
-        .where("x < y").select("hash")
-    lists = hashes.join(shared, "hash").groupBy("doc_id").agg(
-        F.collect_list("hash").alias("shared"))
+    # A window tells which hashes several documents share in one shuffle; an aggregate joined
+    # back would need two. Spark spills a window's rows, so a frequent hash is no matter of memory.
+    holders = Window.partitionBy("hash")
+    lists = (_hashes(distinct).withColumns({"least": F.min("doc_id").over(holders),
+                                            "most": F.max("doc_id").over(holders)})
+             .where("least < most").groupBy("doc_id").agg(F.collect_list("hash").alias("shared")))
     spans = (_pieces(docs.join(lists, "doc_id")).repartition("hash")
              .sortWithinPartitions("hash", "piece", "doc_id")
              .select("doc_id", "at", "hash", "piece")
