@@ -3,16 +3,20 @@
 Each distinct set gets a signature of 60 short minimum hashes, in 12 chunks of 5. Sets that
 differ in at most 23 of the 60 agree on some chunk but for one hash at most (if every chunk had
 two, there would be 24), so enumerating the one hash that may differ finds all such pairs by
-equality of the other four. At 75% likeness 15 are expected to differ. Every link is then
-confirmed on the full shingle sets.
-
-Links are first tried to one centre for each set. What that joins needn't be compared again;
-the remaining pairs, which share a key but lie in different groups, are all confirmed.
+equality of the other four. At 75% likeness 15 are expected to differ. Four bits of each hash
+tell how many differ: pairs with more than 26 are dropped, which happens to about one pair in
+ten thousand at 75% likeness. Every other link is confirmed on the full shingle sets.
+
+Links are first tried to one centre for each set: the most typical set that it shares keys with,
+which in a group of copies is close to the original. What that joins needn't be compared again;
+the remaining pairs, which share a key but lie in different groups, are all confirmed, those
+with close signatures first, as they join most of what belongs together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,9 @@ from casewise.operators.components import connected_components
 from casewise.session import reliable_checkpoint
 
 CHUNKS, SYMBOLS, SYMBOL_BITS = 12, 5, 12
+#: Most hashes of the signature that may differ in a pair, for each pass over remaining pairs.
+MAX_DIFFERENT = (15, 26)
+_BRIEF_BITS, _BRIEF_WORDS = 4, 4
 #: Least size of the intersection, in percent of the union.
 MIN_PERCENT = 75
 _SYMBOL = (1 << SYMBOL_BITS) - 1
@@ -116,6 +123,30 @@ def _one_differs(difference: Column) -> Column:
     return found
 
 
+def brief(codes: Column) -> list[Column]:
+    """The last four bits of every hash of a signature, 15 hashes to a number."""
+    each = CHUNKS // _BRIEF_WORDS
+    low = sum(((1 << _BRIEF_BITS) - 1) << SYMBOL_BITS * j for j in range(SYMBOLS))
+    # Symbols are 12 bits apart, so three chunks fit side by side.
+    return [reduce(Column.bitwiseOR, [
+        F.shiftleft(F.get(codes, F.lit(w * each + i)).bitwiseAND(F.lit(low)), _BRIEF_BITS * i)
+        for i in range(each)]).alias(f"brief_{w}") for w in range(_BRIEF_WORDS)]
+
+
+def _n_different(x: str, y: str) -> Column:
+    """How many hashes differ in their last four bits."""
+    low = sum(7 << _BRIEF_BITS * i for i in range(15))
+    high = sum(8 << _BRIEF_BITS * i for i in range(15))
+
+    def differing(w: int) -> Column:
+        d = F.col(f"{x}.brief_{w}").bitwiseXOR(F.col(f"{y}.brief_{w}"))
+        # Adding ``low`` carries into a hash's high bit where any lower bit is set.
+        return F.bit_count((d.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(d)
+                           .bitwiseAND(F.lit(high)))
+
+    return reduce(Column.__add__, [differing(w) for w in range(_BRIEF_WORDS)])
+
+
 def chunk_keys(sets: DataFrame) -> DataFrame:
     """For each set (``doc_id``, ``codes``), chunk and symbol left out: the ``key`` that sets
     share if the chunk's other symbols are equal."""
@@ -127,13 +158,26 @@ def chunk_keys(sets: DataFrame) -> DataFrame:
     return chunks.select("doc_id", "chunk", F.inline(keys))
 
 
-def remaining_pairs(members: DataFrame, groups: DataFrame, codes: DataFrame) -> DataFrame:
-    """Pairs that share a key and lie in different groups, each pair once."""
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """One pair (``a``, ``b``) for each set but the centres: the set and the most typical one
+    that it shares a key with. Typical sets share their keys with many others."""
+    typical = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    centres = (members.join(typical, "doc_id").groupBy("key")
+               .agg(F.max(F.struct("weight", "doc_id")).alias("centre")))
+    return (members.join(centres, "key").groupBy(F.col("doc_id").alias("b"))
+            .agg(F.max("centre").alias("centre")).select(F.col("centre.doc_id").alias("a"), "b")
+            .where("a != b"))
+
+
+def remaining_pairs(members: DataFrame, groups: DataFrame, codes: DataFrame,
+                    most: int) -> DataFrame:
+    """Pairs that share a key, lie in different groups and differ in at most ``most`` hashes,
+    each pair once."""
     held = (members.join(groups, F.col("doc_id") == F.col("id"), "left")
             .withColumn("component", F.coalesce("component", "doc_id")).drop("id"))
     mixed = held.groupBy("key").agg(F.min("component").alias("x"),
                                     F.max("component").alias("y")).where("x < y").select("key")
-    held = held.join(mixed, "key").join(codes, "doc_id")
+    held = held.join(mixed, "key").join(codes.select("*", *brief(F.col("codes"))), "doc_id")
     x, y = held.alias("x"), held.alias("y")
     difference = F.get("x.codes", F.col("x.chunk")).bitwiseXOR(
         F.get("y.codes", F.col("x.chunk")))
@@ -143,7 +187,8 @@ def remaining_pairs(members: DataFrame, groups: DataFrame, codes: DataFrame) ->
                    lambda a, b: _one_differs(a.bitwiseXOR(b))), lambda found: found)
     return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                   & (F.col("x.component") != F.col("y.component"))
-                  & ((difference != 0) | (F.col("x.left_out") == 0)) & ~earlier).select(
+                  & ((difference != 0) | (F.col("x.left_out") == 0))
+                  & (_n_different("x", "y") <= most) & ~earlier).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
 
 
@@ -162,19 +207,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sets = reliable_checkpoint(sketches.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("doc_id"), F.first("codes").alias("codes")))
     keys = chunk_keys(sets)
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("centre"),
-                                     F.max("doc_id").alias("last")).where("centre < last")
-    members = reliable_checkpoint(keys.join(shared.drop("last"), "key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = reliable_checkpoint(keys.join(shared, "key"))
     involved = members.select("doc_id").distinct()
     full = reliable_checkpoint(packed_sets(docs.join(involved, "doc_id")))
-    first = members.where("centre < doc_id").groupBy(F.col("doc_id").alias("b")).agg(
-        F.min("centre").alias("a"))
-    links = reliable_checkpoint(confirm(first, full))
+    links = reliable_checkpoint(confirm(centre_pairs(members), full))
     groups = connected_components(links)
-    more = reliable_checkpoint(confirm(remaining_pairs(
-        members.drop("centre"), groups, sets.select("doc_id", "codes")), full))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    for most in MAX_DIFFERENT:
+        more = reliable_checkpoint(confirm(remaining_pairs(
+            members.drop("n"), groups, sets.select("doc_id", "codes"), most), full))
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links)
     by_set = (sets.join(groups, F.col("doc_id") == F.col("id"), "left")
               .select(*same, F.coalesce("component", "doc_id").alias("component")))
     return (sketches.join(by_set, same, "left")
