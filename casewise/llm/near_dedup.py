@@ -4,8 +4,8 @@ Each distinct set gets a signature of 60 short minimum hashes, in 12 chunks of 5
 differ in at most 23 of the 60 agree on some chunk but for one hash at most (if every chunk had
 two, there would be 24), so enumerating the one hash that may differ finds all such pairs by
 equality of the other four. At 75% likeness 15 are expected to differ. Four bits of each hash
-tell how many differ: pairs with more than 26 are dropped, which happens to about one pair in
-ten thousand at 75% likeness. Every other link is confirmed on the full shingle sets.
+tell how many differ: pairs with more than 26 are dropped, which happens to two pairs in ten
+thousand at 75% likeness. Every other link is confirmed on the full shingle sets.
 
 Links are first tried to one centre for each set: the most typical set that it shares keys with,
 which in a group of copies is close to the original. What that joins needn't be compared again;
