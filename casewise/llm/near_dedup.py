@@ -3,9 +3,10 @@
 Each distinct set gets a signature of 60 short minimum hashes, in 12 chunks of 5. Sets that
 differ in at most 23 of the 60 agree on some chunk but for one hash at most (if every chunk had
 two, there would be 24), so enumerating the one hash that may differ finds all such pairs by
-equality of the other four. At 75% likeness 15 are expected to differ. Four bits of each hash
-tell how many differ: pairs with more than 26 are dropped, which happens to two pairs in ten
-thousand at 75% likeness. Every other link is confirmed on the full shingle sets.
+equality of the other four. At 75% likeness 15 are expected to differ. Pairs with more than 27
+are dropped, which happens to two pairs in ten thousand at 75% likeness. A bitmap of each set, in which every shingle flips one bit, then drops
+pairs that can't be alike enough: two bitmaps never differ in more bits than the sets differ in
+shingles. Every other link is confirmed on the full shingle sets.
 
 Links are first tried to one centre for each set: the most typical set that it shares keys with,
 which in a group of copies is close to the original. What that joins needn't be compared again;
@@ -15,7 +16,7 @@ with close signatures first, as they join most of what belongs together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,8 +30,9 @@ from casewise.session import reliable_checkpoint
 
 CHUNKS, SYMBOLS, SYMBOL_BITS = 12, 5, 12
 #: Most hashes of the signature that may differ in a pair, for each pass over remaining pairs.
-MAX_DIFFERENT = (15, 26)
-_BRIEF_BITS, _BRIEF_WORDS = 4, 4
+MAX_DIFFERENT = (15, 27)
+#: Longs in a set's bitmap.
+BITMAP_WORDS = 8
 #: Least size of the intersection, in percent of the union.
 MIN_PERCENT = 75
 _SYMBOL = (1 << SYMBOL_BITS) - 1
@@ -52,25 +54,35 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (low.reshape(CHUNKS, SYMBOLS).astype(np.int64) * places).sum(axis=1)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each remainder of the hashes: whether an odd number of shingles has it."""
+    bits = BITMAP_WORDS * 64
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """For ``doc_id`` and ``text``: the shingle set's size, a 128-bit hash of it and its
-    signature (null for an empty set)."""
+    """For ``doc_id`` and ``text``: the shingle set's size, a 128-bit hash of it, its signature
+    and its bitmap (both null for an empty set)."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         other = np.uint64(0x5851F42D4C957F2D)
         for batch in batches:
-            sizes, first, second, codes = [], [], [], []
+            sizes, first, second, codes, bitmaps = [], [], [], [], []
             for s in shingle_sets(batch.column(1)):
                 sizes.append(len(s))
                 first.append(int(mix(s).sum(dtype=np.uint64).view(np.int64)))
                 second.append(int(mix(s ^ other).sum(dtype=np.uint64).view(np.int64)))
                 codes.append(signature(s) if len(s) else None)
+                bitmaps.append(bitmap(s) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-                 pa.array(second, pa.int64()), pa.array(codes, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_1", "set_2", "codes"])
+                 pa.array(second, pa.int64()), pa.array(codes, pa.list_(pa.int64())),
+                 pa.array(bitmaps, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_1", "set_2", "codes", "bitmap"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, set_1 long, set_2 long, codes array<long>")
+        sketched, "doc_id long, n_shingles long, set_1 long, set_2 long, codes array<long>, "
+                  "bitmap array<long>")
 
 
 def packed_sets(docs: DataFrame) -> DataFrame:
@@ -117,34 +129,36 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _one_differs(difference: Column) -> Column:
     """Whether at most one symbol of a chunk differs, from the codes' exclusive or."""
     masks = [_CHUNK & ~(_SYMBOL << SYMBOL_BITS * j) for j in range(SYMBOLS)]
-    found = difference.bitwiseAND(F.lit(masks[0])) == 0
-    for mask in masks[1:]:
-        found = found | (difference.bitwiseAND(F.lit(mask)) == 0)
-    return found
+    return _any(difference.bitwiseAND(F.lit(mask)) == 0 for mask in masks)
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(Column.__or__, conditions)
 
 
-def brief(codes: Column) -> list[Column]:
-    """The last four bits of every hash of a signature, 15 hashes to a number."""
-    each = CHUNKS // _BRIEF_WORDS
-    low = sum(((1 << _BRIEF_BITS) - 1) << SYMBOL_BITS * j for j in range(SYMBOLS))
-    # Symbols are 12 bits apart, so three chunks fit side by side.
-    return [reduce(Column.bitwiseOR, [
-        F.shiftleft(F.get(codes, F.lit(w * each + i)).bitwiseAND(F.lit(low)), _BRIEF_BITS * i)
-        for i in range(each)]).alias(f"brief_{w}") for w in range(_BRIEF_WORDS)]
+def _differences() -> list[Column]:
+    """Per chunk, the exclusive or of the codes of ``x`` and ``y``."""
+    return [F.col(f"x.code_{c}").bitwiseXOR(F.col(f"y.code_{c}")) for c in range(CHUNKS)]
 
 
-def _n_different(x: str, y: str) -> Column:
-    """How many hashes differ in their last four bits."""
-    low = sum(7 << _BRIEF_BITS * i for i in range(15))
-    high = sum(8 << _BRIEF_BITS * i for i in range(15))
+def _n_different() -> Column:
+    """How many hashes of the signatures of ``x`` and ``y`` differ."""
+    high = sum(1 << SYMBOL_BITS * (j + 1) - 1 for j in range(SYMBOLS))
+    low = _CHUNK ^ high
+    # Adding ``low`` carries into a hash's high bit where any lower bit is set.
+    return reduce(Column.__add__, [
+        F.bit_count((d.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(d).bitwiseAND(F.lit(high)))
+        for d in _differences()])
 
-    def differing(w: int) -> Column:
-        d = F.col(f"{x}.brief_{w}").bitwiseXOR(F.col(f"{y}.brief_{w}"))
-        # Adding ``low`` carries into a hash's high bit where any lower bit is set.
-        return F.bit_count((d.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(d)
-                           .bitwiseAND(F.lit(high)))
 
-    return reduce(Column.__add__, [differing(w) for w in range(_BRIEF_WORDS)])
+def _may_be_alike() -> Column:
+    """Whether the sizes and bitmaps of ``x`` and ``y`` allow for enough likeness. Sets of ``s`` shingles
+    together that differ in ``d`` share ``(s - d) / 2`` of ``(s + d) / 2``."""
+    differing = reduce(Column.__add__, [
+        F.bit_count(F.col(f"x.bitmap_{w}").bitwiseXOR(F.col(f"y.bitmap_{w}")))
+        for w in range(BITMAP_WORDS)])
+    return differing * (100 + MIN_PERCENT) <= (
+        F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - MIN_PERCENT)
 
 
 def chunk_keys(sets: DataFrame) -> DataFrame:
@@ -169,26 +183,29 @@ def centre_pairs(members: DataFrame) -> DataFrame:
             .where("a != b"))
 
 
-def remaining_pairs(members: DataFrame, groups: DataFrame, codes: DataFrame,
+def remaining_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame,
                     most: int) -> DataFrame:
-    """Pairs that share a key, lie in different groups and differ in at most ``most`` hashes,
-    each pair once."""
+    """Pairs that share a key, lie in different groups, differ in at most ``most`` hashes and
+    may be alike by their bitmaps, each pair once."""
     held = (members.join(groups, F.col("doc_id") == F.col("id"), "left")
             .withColumn("component", F.coalesce("component", "doc_id")).drop("id"))
     mixed = held.groupBy("key").agg(F.min("component").alias("x"),
                                     F.max("component").alias("y")).where("x < y").select("key")
-    held = held.join(mixed, "key").join(codes.select("*", *brief(F.col("codes"))), "doc_id")
+    # Plain columns make narrower rows than arrays, and each set is copied once for every key.
+    wide = sets.select(
+        "doc_id", "n_shingles",
+        *[F.get("codes", F.lit(c)).alias(f"code_{c}") for c in range(CHUNKS)],
+        *[F.get("bitmap", F.lit(w)).alias(f"bitmap_{w}") for w in range(BITMAP_WORDS)])
+    held = held.join(mixed, "key").join(wide, "doc_id")
     x, y = held.alias("x"), held.alias("y")
-    difference = F.get("x.codes", F.col("x.chunk")).bitwiseXOR(
-        F.get("y.codes", F.col("x.chunk")))
     # Of all the keys that a pair shares, the first yields it.
-    earlier = F.exists(
-        F.zip_with(F.slice("x.codes", 1, F.col("x.chunk")), F.slice("y.codes", 1, F.col("x.chunk")),
-                   lambda a, b: _one_differs(a.bitwiseXOR(b))), lambda found: found)
+    chunk, differences = F.col("x.chunk"), _differences()
+    first = (F.col("x.left_out") == 0) | _any(
+        (chunk == c) & (d != 0) for c, d in enumerate(differences))
+    earlier = _any((chunk > c) & _one_differs(d) for c, d in enumerate(differences[:-1]))
     return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                   & (F.col("x.component") != F.col("y.component"))
-                  & ((difference != 0) | (F.col("x.left_out") == 0))
-                  & (_n_different("x", "y") <= most) & ~earlier).select(
+                  & (_n_different() <= most) & _may_be_alike() & first & ~earlier).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
 
 
@@ -205,7 +222,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sketches = reliable_checkpoint(sketch(docs))
     same = ["n_shingles", "set_1", "set_2"]
     sets = reliable_checkpoint(sketches.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("doc_id"), F.first("codes").alias("codes")))
+        F.min("doc_id").alias("doc_id"), F.first("codes").alias("codes"),
+        F.first("bitmap").alias("bitmap")))
     keys = chunk_keys(sets)
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = reliable_checkpoint(keys.join(shared, "key"))
@@ -215,7 +233,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     groups = connected_components(links)
     for most in MAX_DIFFERENT:
         more = reliable_checkpoint(confirm(remaining_pairs(
-            members.drop("n"), groups, sets.select("doc_id", "codes"), most), full))
+            members.drop("n"), groups, sets, most), full))
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
