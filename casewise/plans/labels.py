@@ -21,7 +21,13 @@ from casewise.plans import sqlparts as _q
 from casewise.plans.audits import VIOLENCE_REPORTED_SQL
 from casewise.plans.masters import BIRTH_INDEX, KEY, feature_list
 from casewise.plans.studies import PREGNANCY, STUDIES, VIOLENCE
-from casewise.sources.modules import BIRTHS, VIOLENCE_ITEMS, read_module
+from casewise.sources.modules import (
+    BIRTH_EXTRAS,
+    BIRTHS,
+    RESPONDENTS,
+    VIOLENCE_ITEMS,
+    read_module,
+)
 
 
 def _births_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,10 +70,13 @@ def prevalence_by_area_and_wealth(spark: SparkSession, tables_dir: str) -> DataF
     """Share of positive labels per study, area (V025: 1 urban, 2 rural, 0 unknown) and
     wealth quintile (V190: 1-5, 0 unknown), over all master rows: the basic cross-tabulation
     a survey report starts from, and a check that the labels vary where expected."""
-    from casewise.plans.masters import pregnancy_master, violence_master
+    from casewise.plans.masters import pregnancy_master_frame, violence_master
 
+    births = pregnancy_master_frame(*[read_module(spark, tables_dir, m)
+                                      for m in (BIRTHS, BIRTH_EXTRAS, RESPONDENTS)],
+                                    wanted=("V025", "V190"))
     frames = []
-    for study, master in ((PREGNANCY, pregnancy_master(spark, tables_dir)),
+    for study, master in ((PREGNANCY, births),
                           (VIOLENCE, violence_master(spark, tables_dir))):
         area = F.col("V025") if "V025" in master.columns else F.lit(0.0)
         wealth = F.col("V190") if "V190" in master.columns else F.lit(0.0)
@@ -138,12 +147,18 @@ SELECT * FROM (VALUES
 
 
 def _prevalence_sql() -> str:
-    from casewise.plans.masters import PREGNANCY_MASTER_SQL, VIOLENCE_MASTER_SQL
+    from casewise.plans.masters import VIOLENCE_MASTER_SQL
     return f"""
-SELECT 'pregnancy_risk' AS study, 0 AS area, CAST(V190 AS INTEGER) AS wealth_quintile,
-       CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(TARGET_RIESGO) AS BIGINT) AS positives,
-       sum(TARGET_RIESGO) / count(*) AS prevalence
-FROM ({PREGNANCY_MASTER_SQL}) GROUP BY 3
+WITH b AS (
+  SELECT {_q.clean_key('caseid')} AS k, midx,
+         CASE WHEN m14 < 4 OR m15 IN (11, 12, 96) THEN 1 ELSE 0 END AS risk FROM births),
+e AS (SELECT {_q.clean_key('caseid')} AS k, idx94 FROM birth_extras),
+r AS (SELECT {_q.clean_key('caseid')} AS k, v025, v190 FROM respondents)
+SELECT 'pregnancy_risk' AS study, CAST(coalesce(v025, 0) AS INTEGER) AS area,
+       CAST(coalesce(v190, 0) AS INTEGER) AS wealth_quintile,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(risk) AS BIGINT) AS positives,
+       sum(risk) / count(*) AS prevalence
+FROM b LEFT JOIN e ON b.k = e.k AND b.midx = e.idx94 LEFT JOIN r ON b.k = r.k GROUP BY 2, 3
 UNION ALL
 SELECT 'domestic_violence', CAST(V025 AS INTEGER), CAST(V190 AS INTEGER),
        CAST(count(*) AS BIGINT), CAST(sum(TARGET_VIOLENCIA) AS BIGINT),

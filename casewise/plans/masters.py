@@ -13,6 +13,7 @@ take DataFrames and can be reused on any source.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,9 +143,9 @@ def _as_features(df: DataFrame, features: Sequence[str]) -> dict[str, Column]:
 # Pregnancy master
 # ---------------------------------------------------------------------------------------
 
-def pregnancy_master_frame(births: DataFrame, extras: DataFrame, respondents: DataFrame
-                           ) -> DataFrame:
-    """One labelled row per birth: births left-linked to extras on (CASEID, MIDX = IDX94),
+def pregnancy_master_frame(births: DataFrame, extras: DataFrame, respondents: DataFrame,
+                           wanted: Sequence[str] = PREGNANCY.wanted_features) -> DataFrame:
+    """One labelled row per birth, with the ``wanted`` features that a module has: births left-linked to extras on (CASEID, MIDX = IDX94),
     then to respondents on CASEID; repeated keys multiply rows.
 
     The label is judged on the raw codes, before missing features become 0.0. When birth
@@ -154,7 +155,8 @@ def pregnancy_master_frame(births: DataFrame, extras: DataFrame, respondents: Da
     births = normalize_columns(births)
     extras = rename_present(normalize_columns(extras), {EXTRAS_BIRTH_INDEX: BIRTH_INDEX})
     respondents = normalize_columns(respondents)
-    features = resolve_features(PREGNANCY, [births, extras, respondents])
+    features = resolve_features(replace(PREGNANCY, wanted_features=tuple(wanted)),
+                                [births, extras, respondents])
     keys = [KEY, BIRTH_INDEX]
 
     label_inputs = present_columns(births.columns, ("M14", "M15"))

@@ -20,7 +20,8 @@ from casewise.sources.modules import SCORE_REQUESTS, read_table
 
 
 def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Run every step with outputs under ``out_dir``; one summary row per study."""
+    """Run every step with outputs under ``out_dir``; one summary row per study. A study for
+    which no model could be trained stops the run before any request is scored."""
     paths = write_masters(spark, tables_dir, f"{out_dir}/masters")
     sizes = master_sizes(spark, paths)
     model_root = f"{out_dir}/models"
@@ -35,6 +36,10 @@ def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
                 best[0]["auc"] if best else None)
 
     winners = run_concurrently(spark, [lambda s=s: train(s) for s in STUDIES])
+    missing = [name for name, model, _ in winners if model is None]
+    if missing:
+        raise RuntimeError(f"no model could be trained for {', '.join(missing)}; "
+                           "requests were not scored")
     decisions = score_requests_with(read_table(spark, tables_dir, SCORE_REQUESTS), model_root)
     decisions.write.mode("overwrite").parquet(f"{out_dir}/scored_requests")
     scored = spark.read.parquet(f"{out_dir}/scored_requests").groupBy("study").agg(

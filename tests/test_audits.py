@@ -43,3 +43,19 @@ def test_census_counts_add_up(spark, mid_dir):
 def test_prevalence_matches_equivalent_sql(spark, odd_dir):
     assert_same_rows(labels.prevalence_by_area_and_wealth(spark, odd_dir),
                      labels.PREVALENCE_BY_AREA_AND_WEALTH_SQL, odd_dir)
+
+
+def test_births_are_counted_in_the_area_of_their_mother(spark, tmp_path):
+    # Made-up modules: an urban mother with two births, a rural one and an unknown one.
+    def write(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    write("births", [("a", 1, 2, 21), ("a", 2, 8, 21), ("b", 1, 8, 11), ("c", 1, 8, 21)],
+          "caseid string, midx int, m14 int, m15 int")
+    write("birth_extras", [("a", 1)], "caseid string, idx94 int")
+    write("respondents", [("a", 1, 3), ("b", 2, 3)], "caseid string, v025 int, v190 int")
+    write("violence_items", [("a", 1)], "caseid string, d101a int")
+    got = {(r.area, r.wealth_quintile, r.n_rows, r.positives)
+           for r in labels.prevalence_by_area_and_wealth(spark, str(tmp_path)).collect()
+           if r.study == "pregnancy_risk"}
+    assert got == {(1, 3, 2, 1), (2, 3, 1, 1), (0, 0, 1, 0)}
