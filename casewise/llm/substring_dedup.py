@@ -155,7 +155,8 @@ def _pieces(docs: DataFrame) -> DataFrame:
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans to remove, from pieces sorted by hash, piece and document."""
     out: list[tuple[int, int, int]] = []
-    block: list[tuple[int, int, bytes]] = []  # the first holder of each distinct piece
+    # The first holder of each distinct piece, with all places of the piece in it.
+    block: list[tuple[int, list[int], bytes]] = []
     size = group = 0  # bytes in the block; where the current hash's pieces start in it
     before = owner = None
 
@@ -163,7 +164,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal size
         if block:
             for p, s, e in repeated_spans([b[2] for b in block], np.array([b[0] for b in block])):
-                out.append((block[p][0], block[p][1] + s, block[p][1] + e))
+                out.extend((block[p][0], at + s, at + e) for at in block[p][1])
         columns = list(zip(*out)) or [(), (), ()]
         block.clear()
         out.clear()
@@ -182,9 +183,11 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if before == (value, piece):
                 if doc > owner:  # a smaller document holds the whole piece
                     out.append((doc, at, at + len(piece)))
+                else:
+                    block[-1][1].append(at)
                 continue
             before, owner = (value, piece), doc
-            block.append((doc, at, piece))
+            block.append((doc, [at], piece))
             size += len(piece)
     yield flush()
 
