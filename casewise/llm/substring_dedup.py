@@ -7,6 +7,10 @@ hash, the suffixes of the distinct pieces are sorted; intervals of suffixes with
 are then found breadth-first, by extending all strings of one length backwards by one byte
 through the sorted order's successor links (the inverse of the Burrows-Wheeler mapping), and
 the search stops at the length that counts as a repeat.
+
+A passage that very many documents hold between different neighbours would bring more pieces
+under one hash than a task can sort. The strings under such a hash are compared one by one
+instead, in a join that Spark can split.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ _PART = 16
 _FACTOR = 0x9E3779B97F4A7C15
 #: Bytes of pieces whose suffixes are sorted together.
 BLOCK_BYTES = 1 << 21
+#: Bytes of pieces under one hash from which its strings are compared one by one.
+CROWD_BYTES = 1 << 19
+#: Strings that leave a task at once.
+_STRINGS = 1 << 14
 
 
 def window_runs(data: np.ndarray, starts: np.ndarray
@@ -114,23 +122,41 @@ def repeated_spans(pieces: list[bytes], docs: np.ndarray) -> list[tuple[int, int
 
 
 def _hashes(docs: DataFrame) -> DataFrame:
-    """The distinct hashes of each document's strings."""
+    """The distinct hashes of each document's strings, and the bytes of the pieces under each."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = text_bytes(batch.column(1))
             ids = batch.column(0).to_numpy()
             for first, last in runs(starts):
                 part = starts[first:last + 1]
-                row, _, _, value = window_runs(data[part[0]:part[-1]], part - part[0])
+                row, begin, end, value = window_runs(data[part[0]:part[-1]], part - part[0])
                 order = np.lexsort((value, row))
-                row, value = row[order], value[order]
+                row, value, size = row[order], value[order], (end - begin)[order]
                 new = np.ones(len(row), dtype=bool)
                 new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
+                new = np.flatnonzero(new)
+                size = np.add.reduceat(size, new) if len(new) else size
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + row[new]]), pa.array(value[new])],
-                    names=["doc_id", "hash"])
+                    [pa.array(ids[first + row[new]]), pa.array(value[new]), pa.array(size)],
+                    names=["doc_id", "hash", "size"])
+
+    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, hash long, size long")
+
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, hash long")
+def shared_hashes(docs: DataFrame, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
+    """For each document with hashes that others have too, ``doc_id`` and the lists ``shared``
+    and ``crowded``: those with at most ``crowd_bytes`` of pieces in all documents, and the rest.
+    """
+    # A window tells which hashes several documents share in one shuffle; an aggregate joined
+    # back would need two. Spark spills a window's rows, so a frequent hash is no matter of memory.
+    holders = Window.partitionBy("hash")
+    crowded = F.col("total") > crowd_bytes
+    return (_hashes(docs).withColumns({"least": F.min("doc_id").over(holders),
+                                       "most": F.max("doc_id").over(holders),
+                                       "total": F.sum("size").over(holders)})
+            .where("least < most").groupBy("doc_id")
+            .agg(F.collect_list(F.when(~crowded, F.col("hash"))).alias("shared"),
+                 F.collect_list(F.when(crowded, F.col("hash"))).alias("crowded")))
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
@@ -152,6 +178,45 @@ def _pieces(docs: DataFrame) -> DataFrame:
         cut, "doc_id long, at long, hash long, piece binary")
 
 
+def _strings(docs: DataFrame) -> DataFrame:
+    """The single strings of each document whose hash is in its list ``crowded``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, crowded in zip(*(c for c in batch.columns)):
+                data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
+                _, begin, end, value = window_runs(data, np.array([0, len(data)]))
+                inside = np.zeros(len(data) + 1, dtype=np.int8)
+                kept = np.isin(value, crowded.values.to_numpy())
+                inside[begin[kept]] += 1
+                inside[end[kept] - LENGTH + 1] -= 1
+                starts = np.flatnonzero(np.cumsum(inside))
+                for i in range(0, len(starts), _STRINGS):
+                    at = starts[i:i + _STRINGS]
+                    content = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
+                    offsets = np.arange(len(at) + 1, dtype=np.int32) * np.int32(LENGTH)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), doc.as_py())), pa.array(at),
+                         pa.Array.from_buffers(pa.binary(), len(at), [
+                             None, pa.py_buffer(offsets), pa.py_buffer(content.tobytes())])],
+                        names=["doc_id", "at", "string"])
+
+    return docs.select("doc_id", "text", "crowded").mapInArrow(
+        cut, "doc_id long, at long, string binary")
+
+
+def _match_strings(strings: DataFrame) -> DataFrame:
+    """Spans to remove, from single strings."""
+    # The second key makes Spark deal out both sides anew for the join; it only splits a string
+    # that very many documents hold where the join reads its rows right after a shuffle.
+    key = F.xxhash64("string").alias("key")
+    owners = (strings.groupBy("string").agg(F.min("doc_id").alias("owner"),
+                                            F.max("doc_id").alias("last"))
+              .where("owner < last").select("string", key, "owner"))
+    return (strings.select("doc_id", "at", "string", key).join(owners, ["string", "key"])
+            .where("doc_id > owner")
+            .select("doc_id", F.col("at").alias("start"), (F.col("at") + LENGTH).alias("end")))
+
+
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans to remove, from pieces sorted by hash, piece and document."""
     out: list[tuple[int, int, int]] = []
@@ -212,7 +277,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, its UTF-8 bytes
     without any that lie in a string of 50 bytes which also starts in a document with a smaller
     id. ``kept`` may end or begin within a character.
@@ -225,16 +291,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     digest = F.unhex(F.md5("text"))
     firsts = docs.groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("doc_id"))
     distinct = docs.join(firsts.select("doc_id"), "doc_id")
-    # A window tells which hashes several documents share in one shuffle; an aggregate joined
-    # back would need two. Spark spills a window's rows, so a frequent hash is no matter of memory.
-    holders = Window.partitionBy("hash")
-    lists = (_hashes(distinct).withColumns({"least": F.min("doc_id").over(holders),
-                                            "most": F.max("doc_id").over(holders)})
-             .where("least < most").groupBy("doc_id").agg(F.collect_list("hash").alias("shared")))
+    lists = shared_hashes(distinct, crowd_bytes)
     spans = (_pieces(docs.join(lists, "doc_id")).repartition("hash")
              .sortWithinPartitions("hash", "piece", "doc_id")
              .select("doc_id", "at", "hash", "piece")
              .mapInArrow(_match, "doc_id long, start long, end long")
+             .union(_match_strings(_strings(
+                 docs.join(lists.where(F.size("crowded") > 0), "doc_id"))))
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     marked = (docs.join(firsts.select("doc_id", F.lit(False).alias("copy")), "doc_id", "left")
               .join(spans, "doc_id", "left"))
