@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPAN = 12
-#: Positions in the window that each mask reads; the others may differ.
-MASKS = ((0, 1, 2, 4, 7, 8, 10, 11), (0, 1, 3, 5, 6, 8, 9, 11))
+#: Words that each mask reads, from where it starts; the others may differ. Wherever 3 of 12
+#: words or 1 of 8 are replaced, one of the masks fits between them.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 2, 6, 8), (0, 1, 3, 6, 8))
 #: Share of an item's words that must lie in the document, in place.
 MIN_SHARE = 0.5
 #: Benchmark hashes sent to every task at once; larger benchmarks go through in blocks.
@@ -24,21 +25,23 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def masked_windows(texts: DataFrame, keep: list[str]) -> DataFrame:
-    """One row for each window and mask of ``words``: ``keep``, ``at``, ``mask``, ``hash``.
+def masked_windows(texts: DataFrame, keep: list[str],
+                   masks: dict[int, tuple[int, ...]]) -> DataFrame:
+    """One row for each place in ``words`` and mask that fits there: ``keep``, ``at``, ``mask``
+    (its key in ``masks``) and ``hash``.
 
-    The window's words become columns, so the hashes run in generated code.
+    The words become columns, so the hashes run in generated code.
     """
-    windows = F.size("words") - (SPAN - 1)
-    shifted = F.arrays_zip(F.sequence(F.lit(0), windows - 1).alias("at"),
-                           *[F.slice("words", k + 1, windows).alias(f"w{k}")
-                             for k in range(SPAN)])
-    rows = texts.where(F.size("words") >= SPAN).select(*keep, F.inline(shifted).alias(
-        "at", *[f"w{k}" for k in range(SPAN)]))
-    hashes = F.array(*[F.struct(F.lit(i).alias("mask"),
-                                F.xxhash64(*[f"w{k}" for k in mask]).alias("hash"))
-                       for i, mask in enumerate(MASKS)])
-    return rows.select(*keep, "at", F.inline(hashes))
+    places = sorted({k for mask in masks.values() for k in mask})
+    n = F.size("words")
+    shifted = F.arrays_zip(F.sequence(F.lit(0), n - 1).alias("at"),
+                           *[F.slice("words", k + 1, n).alias(f"w{k}") for k in places])
+    rows = texts.where(n > 0).select(*keep, F.inline(shifted).alias(
+        "at", *[f"w{k}" for k in places]))
+    hashes = F.array(*[F.struct(F.lit(i).alias("mask"), F.when(
+        F.col(f"w{mask[-1]}").isNotNull(), F.xxhash64(*[f"w{k}" for k in mask])).alias("hash"))
+        for i, mask in masks.items()])
+    return rows.select(*keep, "at", F.inline(hashes)).where("hash is not null")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
@@ -57,11 +60,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     n_hashes = items.select(F.sum(F.size("words") * len(MASKS))).first()[0] or 0
     blocks = 1 + int(n_hashes) // BLOCK_HASHES
     texts = docs.select(F.col(doc_id).alias("doc_id"), words_of(F.col(text)).alias("words"))
-    windows = masked_windows(texts, ["doc_id"])
+    masks = dict(enumerate(MASKS))
+    windows = masked_windows(texts, ["doc_id"], masks)
     hits = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)
-        seeds = masked_windows(part, ["item_id"]).withColumnRenamed("at", "item_at")
+        seeds = masked_windows(part.where(F.size("words") >= SPAN), ["item_id"], masks).withColumnRenamed("at", "item_at")
         found = windows.join(F.broadcast(seeds), ["mask", "hash"]).select(
             "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"))
         hits = found if hits is None else hits.unionByName(found)
