@@ -14,14 +14,23 @@ SPAN = 12
 #: Words that each mask reads, from where it starts; the others may differ. Wherever 3 of 12
 #: words or 1 of 8 are replaced, one of the masks fits between them.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 2, 6, 8), (0, 1, 3, 6, 8))
+#: Items of fewer words must occur word for word: one word tells such short questions apart.
+LEAST = 8
 #: Share of an item's words that must lie in the document, in place.
 MIN_SHARE = 0.5
 #: Benchmark hashes sent to every task at once; larger benchmarks go through in blocks.
 BLOCK_HASHES = 1_000_000
 
 
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana, Han.
+_UNSPACED = r"([\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}" \
+            r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
+
+
 def words_of(text: Column) -> Column:
-    """Runs of letters and digits, in lower case."""
+    """Runs of letters and digits, in lower case; single letters in scripts without spaces."""
+    text = F.when(F.rlike(text, F.lit(_UNSPACED)), F.regexp_replace(text, _UNSPACED, " $1 ")
+                  ).otherwise(text)
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
@@ -51,21 +60,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     ``n_equal`` (the item's words found in place, at the best place), ``n_words`` and ``at``
     (the word of the document where the item begins; negative if its start is cut off).
 
-    Null and empty texts hold nothing. Items of fewer words than a window are never reported.
+    Null and empty texts hold nothing. Items of fewer than
+    ``LEAST`` words count only where all their words occur; one of a single word is thus found
+    in every document with that word.
     The benchmark's hashes go to the documents, in blocks of bounded size, so that windows of
     documents are never shuffled.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"),
                              words_of(F.col(item_text)).alias("words"))
-    n_hashes = items.select(F.sum(F.size("words") * len(MASKS))).first()[0] or 0
-    blocks = 1 + int(n_hashes) // BLOCK_HASHES
+    n = F.size("words")
+    size = items.select(F.sum(n * len(MASKS)).alias("hashes"), F.collect_set(
+        F.when(n.between(1, LEAST - 1), n)).alias("short")).first()
+    blocks = 1 + int(size.hashes or 0) // BLOCK_HASHES
     texts = docs.select(F.col(doc_id).alias("doc_id"), words_of(F.col(text)).alias("words"))
-    masks = dict(enumerate(MASKS))
+    # Short items have a mask of their own, over their full length.
+    masks = dict(enumerate(MASKS)) | {-k: tuple(range(k)) for k in size.short}
     windows = masked_windows(texts, ["doc_id"], masks)
     hits = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)
-        seeds = masked_windows(part.where(F.size("words") >= SPAN), ["item_id"], masks).withColumnRenamed("at", "item_at")
+        seeds = masked_windows(part.withColumn("n", n), ["item_id", "n"], masks).where(
+            F.when(F.col("n") < LEAST, F.col("mask") == -F.col("n")).otherwise(
+                F.col("mask") >= 0)).drop("n").withColumnRenamed("at", "item_at")
         found = windows.join(F.broadcast(seeds), ["mask", "hash"]).select(
             "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"))
         hits = found if hits is None else hits.unionByName(found)
@@ -77,7 +93,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
               .join(texts, "doc_id")
               .select("doc_id", "item_id", equal.alias("n_equal"),
                       F.size("item").alias("n_words"), "at"))
-    return (placed.where(F.col("n_equal") >= min_share * F.col("n_words"))
+    least = F.when(F.col("n_words") < LEAST, F.col("n_words")).otherwise(
+        min_share * F.col("n_words"))
+    return (placed.where(F.col("n_equal") >= least)
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("n_equal", "n_words", (-at).alias("back"))).alias("best"))
             .select("doc_id", "item_id", "best.n_equal", "best.n_words",
