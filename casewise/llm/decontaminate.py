@@ -2,22 +2,26 @@
 
 Windows of words are hashed through fixed masks that skip some positions, so a replaced word
 in a skipped place doesn't hide a passage. Where a document and a benchmark item share a hash,
-the whole item is laid over the document at that place and the equal words are counted.
+the item is laid over the document at that place, and stretches that agree in most of their
+words are kept. Stretches of one item at different places add up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Words in a stretch that shows a leak; items of fewer words must be there as a whole.
 SPAN = 12
 #: Words that each mask reads, from where it starts; the others may differ. Wherever 3 of 12
 #: words or 1 of 8 are replaced, one of the masks fits between them.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 2, 6, 8), (0, 1, 3, 6, 8))
 #: Items of fewer words must occur word for word: one word tells such short questions apart.
 LEAST = 8
-#: Share of an item's words that must lie in the document, in place.
-MIN_SHARE = 0.5
+#: Words that may differ in a stretch of ``SPAN`` words, and in a whole item of fewer.
+REPLACED, REPLACED_SHORT = 3, 1
+#: Inserted or missing words that a stretch may bridge.
+SLACK = 3
 #: Benchmark hashes sent to every task at once; larger benchmarks go through in blocks.
 BLOCK_HASHES = 1_000_000
 
@@ -54,11 +58,12 @@ def masked_windows(texts: DataFrame, keep: list[str],
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
-               text: str = "text", item_id: str = "item_id", item_text: str = "text",
-               min_share: float = MIN_SHARE) -> DataFrame:
-    """One row per document and benchmark item that it holds: ``doc_id``, ``item_id``,
-    ``n_equal`` (the item's words found in place, at the best place), ``n_words`` and ``at``
-    (the word of the document where the item begins; negative if its start is cut off).
+               text: str = "text", item_id: str = "item_id", item_text: str = "text"
+               ) -> DataFrame:
+    """One row per document and benchmark item of which it holds a stretch: ``doc_id``,
+    ``item_id``, ``n_equal`` (the item's words found in all its stretches), ``n_words`` and
+    ``at`` (the word of the document where the item begins, by its best stretches; negative if
+    its start is cut off).
 
     Null and empty texts hold nothing. Items of fewer than
     ``LEAST`` words count only where all their words occur; one of a single word is thus found
@@ -86,20 +91,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
             "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"))
         hits = found if hits is None else hits.unionByName(found)
     # Few documents have hits; only those are read again and compared word by word.
-    at = F.col("at")
-    equal = F.size(F.filter("item", lambda word, i: (at + i >= 0) & F.get(
-        F.col("words"), F.greatest(at + i, F.lit(0))).eqNullSafe(word)))
-    placed = (hits.distinct().join(items.withColumnRenamed("words", "item"), "item_id")
-              .join(texts, "doc_id")
-              .select("doc_id", "item_id", equal.alias("n_equal"),
-                      F.size("item").alias("n_words"), "at"))
-    least = F.when(F.col("n_words") < LEAST, F.col("n_words")).otherwise(
-        min_share * F.col("n_words"))
-    return (placed.where(F.col("n_equal") >= least)
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("n_equal", "n_words", (-at).alias("back"))).alias("best"))
-            .select("doc_id", "item_id", "best.n_equal", "best.n_words",
-                    (-F.col("best.back")).alias("at")))
+    around = Window.partitionBy("doc_id", "item_id").orderBy("at").rangeBetween(-SLACK, SLACK)
+    m = F.size("item")
+    span = F.least(m, F.lit(SPAN))
+    least = span - F.when(m >= SPAN, REPLACED).when(m >= LEAST, REPLACED_SHORT).otherwise(0)
+    equal = F.transform("item", lambda word, i: F.exists("near", lambda at: (at + i >= 0) & F.get(
+        F.col("words"), F.greatest(at + i, F.lit(0))).eqNullSafe(word)).cast("int"))
+    # The equal words in each stretch, by their place in the item; none where too few agree.
+    stretches = F.transform(F.sequence(F.lit(0), m - span), lambda i: F.filter(
+        F.sequence(i, i + span - 1), lambda k: F.get(F.col("equal"), k) == 1))
+    placed = (hits.distinct().withColumn("near", F.collect_list("at").over(around))
+              .join(items.withColumnRenamed("words", "item"), "item_id").join(texts, "doc_id")
+              .select("doc_id", "item_id", "at", "item", equal.alias("equal"))
+              .select("doc_id", "item_id", "at", m.alias("n_words"), F.array_distinct(F.flatten(
+                  F.filter(stretches, lambda s: F.size(s) >= least))).alias("found")))
+    return (placed.where(F.size("found") > 0).groupBy("doc_id", "item_id", "n_words")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n_equal"),
+                 F.max(F.struct(F.size("found"), (-F.col("at")).alias("back"))).alias("best"))
+            .select("doc_id", "item_id", "n_equal", "n_words", (-F.col("best.back")).alias("at")))
 
 
 def leak_report(spark: SparkSession, tables: str) -> DataFrame:
