@@ -3,16 +3,15 @@
 A window ``partitionBy(group).orderBy(score)`` runs each group in one task, which does not
 scale when a group has billions of distinct scores. ``running_totals`` instead:
 
-1. cuts each group's score range into ``buckets`` equal-width buckets (from a per-group
-   min/max aggregate, one tiny row per group),
-2. takes the running sums inside each (group, bucket) with a window, so the work spreads over
-   up to ``groups x buckets`` tasks,
-3. adds per-bucket offsets, computed by a window over the per-bucket totals (at most
-   ``buckets`` rows per group), and
-4. finds each point's successor, crossing bucket edges through the next non-empty bucket's
-   first point.
+1. sorts the points by group and order value into ranges of about equal size, however the values
+   cluster, and materialises them, so that a recomputed task can't cut the ranges differently,
+2. takes the running sums inside each (group, range) with a window, so the work spreads over all
+   tasks,
+3. adds what lies in the ranges before, and takes each range's successor from the range after it,
+   by windows over one row for each (group, range).
 
-Input rows must already be one per (group, order value); ties are therefore one point.
+No step shuffles by group alone, but for these few rows. Input rows must already be one per (group,
+order value); ties are therefore one point.
 """
 
 from __future__ import annotations
@@ -22,69 +21,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+from casewise.session import reliable_checkpoint
 
-_LO = "__casewise_lo"
-_HI = "__casewise_hi"
-_BUCKET = "__casewise_bucket"
+_RANGE = "__casewise_range"
 _FIRST = "__casewise_first"
 _NEXT_FIRST = "__casewise_next_first"
 
 
-def _bucket_of(x, lo, hi, buckets: int):
-    span = hi - lo
-    frac = F.when(span > 0, (x - lo) / span).otherwise(F.lit(0.0))
-    # NaN compares above every number in Spark, so ``least`` sends NaN to the top bucket.
-    scaled = F.least(F.greatest(frac * F.lit(float(buckets)), F.lit(0.0)),
-                     F.lit(float(buckets - 1)))
-    return F.floor(scaled).cast("int")
-
-
 def running_totals(points: DataFrame, by: Sequence[str], order: str, values: Sequence[str],
-                   descending: bool = True, buckets: int = DEFAULT_BUCKETS,
-                   prefix: str = "cum_", next_prefix: str = "next_",
+                   descending: bool = True, prefix: str = "cum_", next_prefix: str = "next_",
                    total_prefix: str = "total_") -> DataFrame:
     """Add ``cum_<v>`` (inclusive running sum in the given order), ``next_<v>`` (the value
     at the following point, null at the last) and ``total_<v>`` (the group's sum) for each
-    value column, per group ``by``."""
-    by = list(by)
-    values = list(values)
-    if not by:
-        whole = "__casewise_whole"
-        return running_totals(points.withColumn(whole, F.lit(0)), [whole], order, values,
-                              descending, buckets, prefix, next_prefix, total_prefix).drop(whole)
-    rng = points.groupBy(*by).agg(
-        F.min(F.when(~F.isnan(order), F.col(order))).alias(_LO),
-        F.max(F.when(~F.isnan(order), F.col(order))).alias(_HI),
-        *[F.sum(v).alias(f"{total_prefix}{v}") for v in values])
-    pts = points.join(rng, by, "inner") \
-        .withColumn(_BUCKET, _bucket_of(F.col(order), F.col(_LO), F.col(_HI), buckets)) \
-        .drop(_LO, _HI)
-
+    value column, per group ``by``. Nulls in ``by`` form groups; NaN counts as the largest order
+    value."""
+    by, values = list(by), list(values)
     o = F.col(order).desc() if descending else F.col(order).asc()
-    b = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-    in_bucket = Window.partitionBy(*by, _BUCKET).orderBy(o)
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pts = pts.withColumns({
+    pts = reliable_checkpoint(
+        points.repartitionByRange(*[F.col(c).asc() for c in by], o)
+        .withColumn(_RANGE, F.spark_partition_id()))
+    in_range = Window.partitionBy(*by, _RANGE).orderBy(o)
+    upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = pts.withColumns({
         **{f"{prefix}{v}": F.sum(v).over(upto) for v in values},
-        **{f"{next_prefix}{v}": F.lead(v).over(in_bucket) for v in values},
+        **{f"{next_prefix}{v}": F.lead(v).over(in_range) for v in values},
     })
 
     extreme = F.max_by if descending else F.min_by
-    points_per_bucket = pts.groupBy(*by, _BUCKET).agg(
+    ranges = pts.groupBy(*by, _RANGE).agg(
         *[F.sum(v).alias(f"__sum_{v}") for v in values],
         extreme(F.struct(*values), F.col(order)).alias(_FIRST))
-    across = Window.partitionBy(*by).orderBy(b)
+    group = Window.partitionBy(*by)
+    across = group.orderBy(_RANGE)
     before = across.rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = points_per_bucket.select(
-        *by, _BUCKET,
+    per_range = ranges.select(
+        *[F.col(c).alias(f"__by_{c}") for c in by], F.col(_RANGE).alias("__by_range"),
         *[F.coalesce(F.sum(f"__sum_{v}").over(before), F.lit(0)).alias(f"__off_{v}")
           for v in values],
+        *[F.sum(f"__sum_{v}").over(group).alias(f"{total_prefix}{v}") for v in values],
         F.lead(_FIRST).over(across).alias(_NEXT_FIRST))
 
-    out = pts.join(per_bucket, [*by, _BUCKET], "inner")
-    return out.withColumns({
+    same = F.col(_RANGE) == F.col("__by_range")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"__by_{c}"))
+    return running.join(per_range, same).withColumns({
         **{f"{prefix}{v}": F.col(f"__off_{v}") + F.col(f"{prefix}{v}") for v in values},
         **{f"{next_prefix}{v}": F.coalesce(F.col(f"{next_prefix}{v}"),
                                            F.col(f"{_NEXT_FIRST}.{v}")) for v in values},
-    }).drop(_BUCKET, _NEXT_FIRST, *[f"__off_{v}" for v in values])
+    }).drop(_RANGE, _NEXT_FIRST, "__by_range", *[f"__by_{c}" for c in by],
+            *[f"__off_{v}" for v in values])

@@ -182,6 +182,46 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL,
                       .alias("auc"))
 
 
+def auc_interval(scored: DataFrame, by: Sequence[str] = (), z: float = 1.96, label: str = LABEL,
+                 score: str = SCORE) -> DataFrame:
+    """Exact area under the ROC curve per group with its standard error and the bounds ``z`` errors
+    below and above, which may lie outside [0, 1].
+
+    Each row has a value: the share of the other class that it is ranked correctly against, ties
+    counting half. Both classes' values have the area as their mean, and their variances, each
+    divided by the class's size, add up to the area's. With fewer than two rows in a class the error
+    is null.
+    """
+    by = list(by)
+    pts = roc_points(scored, by, label, score)
+    half = F.lit(2.0)
+    pts = pts.withColumns({
+        "of_positive": (F.col("N") - F.col("fp") + F.col("neg") / half) / F.nullif("N", F.lit(0)),
+        "of_negative": (F.col("tp") - F.col("pos") / half) / F.nullif("P", F.lit(0))})
+    # Squared distances from the mean keep small variances exact; so the mean comes first.
+    means = pts.groupBy(*by).agg((F.sum(F.col("of_positive") * F.col("pos")) / F.nullif(
+        F.first("P"), F.lit(0))).alias("auc"))
+    far = {c: F.sum(F.col(n) * (F.col(v) - F.col("auc")) ** 2)
+           for c, n, v in (("p", "pos", "of_positive"), ("n", "neg", "of_negative"))}
+    spread = _joined(pts, means, by).groupBy(*by, "auc").agg(
+        F.first("P").alias("P"), F.first("N").alias("N"), far["p"].alias("far_p"), far["n"].alias("far_n"))
+    error = F.when((F.col("P") > 1) & (F.col("N") > 1), F.sqrt(
+        F.col("far_p") / (F.col("P") - 1) / F.col("P")
+        + F.col("far_n") / (F.col("N") - 1) / F.col("N")))
+    return spread.withColumn("std_error", error).select(
+        *by, "auc", "std_error", (F.col("auc") - z * F.col("std_error")).alias("low"),
+        (F.col("auc") + z * F.col("std_error")).alias("high"))
+
+
+def _joined(points: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``points`` with the columns of their group's row in ``groups``; nulls match."""
+    renamed = groups.withColumnsRenamed({c: f"__of_{c}" for c in by})
+    same = F.lit(True)
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"__of_{c}"))
+    return points.join(renamed, same).drop(*[f"__of_{c}" for c in by])
+
+
 def roc_auc_binned(scored: DataFrame, by: Sequence[str] = (), num_bins: int = DEFAULT_AUC_BINS,
                    label: str = LABEL, score: str = SCORE) -> DataFrame:
     """Area under the ROC curve after merging neighbouring scores into at most ``num_bins``

@@ -52,14 +52,16 @@ def parse_requests(df: DataFrame, fields: Sequence[str] = REQUEST_FIELDS, body:
     and every field of a body that is not a JSON object are null. Each body is parsed once.
     """
     # The parser stops after the first value. Set in an object with a mark behind it, a body
-    # counts only if it is one whole value: anything after it hides the mark.
+    # counts only if nothing after it hides the mark. A body could bring fields of that object
+    # along, so it must also be the only value of a list.
     framed = F.concat(F.lit(f'{{"{_BODY}":'), F.col(body), F.lit(f',"{_WHOLE}":1}}'))
     parsed = F.from_json(framed, _body_schema(fields),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                           "allowSingleQuotes": "false"})
     # A generator keeps filters above it, which would otherwise repeat the parsing.
     out = df.select("*", F.explode(F.array(parsed)).alias(_PARSED))
-    is_object = F.coalesce(F.col(f"{_PARSED}.{_BODY}").isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    is_object = F.coalesce(alone & F.col(f"{_PARSED}.{_BODY}").isNotNull()
                            & (F.col(f"{_PARSED}.{_WHOLE}") == 1)
                            & F.col(f"{_PARSED}.{_CORRUPT}").isNull(), F.lit(False))
     out = out.withColumn(IS_OBJECT, is_object)

@@ -99,11 +99,17 @@ def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calibration_by_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well stored probabilities match observed outcomes: per study, model and score
-    decile, the rows, mean score and share of positives. Models trained on oversampled data
+    tenth of the score range, the rows, mean score and share of positives. Models trained on oversampled data
     score above the observed rate, which this table makes visible."""
     return metrics.calibration_table(_holdout(spark, tables_dir), GROUP, bins=10)
 
 
+def auc_confidence_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area of each candidate with its 95% confidence interval. Where the intervals of two
+    candidates overlap widely, the better area may be luck."""
+    return metrics.auc_interval(_holdout(spark, tables_dir), GROUP)
+
+
 def format_decisions_frame(scored: DataFrame) -> DataFrame:
     """The decision a caller receives, from stored predictions: class, probability rounded
     half-even to four decimals, and the alert, taken from the predicted class."""
@@ -316,3 +322,23 @@ SELECT study, model, CAST(any_value(P) AS BIGINT) AS positives,
        CASE WHEN any_value(P) > 0 THEN sum(pos / P * (tp / (tp + fp))) END AS average_precision
 FROM c GROUP BY study, model
 """
+
+# Every row's share of the other class that it is ranked correctly against.
+AUC_CONFIDENCE_INTERVAL_SQL = """
+WITH h AS (SELECT study, model, label, score FROM holdout_scores),
+c AS (SELECT study, model, score, count(*) FILTER (label = 1) AS pos,
+             count(*) FILTER (label = 0) AS neg FROM h GROUP BY ALL),
+v AS (SELECT *, (sum(neg) OVER lower - neg / 2) / nullif(sum(neg) OVER g, 0) AS of_positive,
+             (sum(pos) OVER g - sum(pos) OVER lower + pos / 2) / nullif(sum(pos) OVER g, 0)
+               AS of_negative
+      FROM c WINDOW g AS (PARTITION BY study, model),
+                    lower AS (PARTITION BY study, model ORDER BY score)),
+r AS (SELECT study, model, CASE WHEN label = 1 THEN of_positive END AS p,
+             CASE WHEN label = 0 THEN of_negative END AS n
+      FROM h JOIN v USING (study, model, score)),
+e AS (SELECT study, model, avg(p) AS auc,
+             sqrt(var_samp(p) / count(p) + var_samp(n) / count(n)) AS std_error
+      FROM r GROUP BY ALL)
+SELECT study, model, auc, std_error, auc - 1.96 * std_error AS low, auc + 1.96 * std_error AS high
+FROM e
+"""

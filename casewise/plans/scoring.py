@@ -213,6 +213,17 @@ SELECT p.study, problem, CAST(count(*) AS BIGINT) AS requests, count(*) / any_va
 FROM p JOIN t USING (study) GROUP BY p.study, problem
 """
 
+# Requests of all copies of one id, counted once.
+REQUEST_LOAD_BY_HOUR_SQL = f"""
+WITH c AS ({_CHECKED_SQL}),
+r AS (SELECT request_id, any_value(study) AS study, min(received_at) AS received_at
+      FROM score_requests GROUP BY request_id),
+b AS (SELECT request_id, bool_or(bad_fields IS NOT NULL) AS bad FROM c GROUP BY request_id)
+SELECT study, date_trunc('hour', timezone('UTC', received_at)) AS hour_start, count(*) AS requests,
+       count(*) FILTER (bad) AS rejected
+FROM r JOIN b USING (request_id) GROUP BY ALL
+"""
+
 
 def _align_sql(study: Study) -> str:
     cols = ", ".join(f"coalesce({f}, 0.0) AS {f}" for f in study.wanted_features)

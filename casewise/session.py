@@ -68,6 +68,17 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return run
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """Name a folder that later applications find again: ``name`` under
+    ``spark.casewise.output.dir`` when set, else under the folder that ``spark.checkpoint.dir``
+    names. A local session with neither gets one that ends with it."""
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = (configured or checkpoint_dir(spark)).rstrip("/") + "/casewise-lasting"
+    return f"{root.rstrip('/')}/{name}"
+
+
 def run_concurrently(spark: SparkSession, tasks: Sequence[Callable[[], T]],
                      max_workers: int | None = None) -> list[T]:
     """Run independent Spark jobs (writes, fits) from a small thread pool, in order of

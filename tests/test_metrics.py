@@ -1,7 +1,9 @@
 """Metric operators: worked example, brute force, and equivalent SQL on the holdout table."""
 
 import itertools
+import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,13 +92,33 @@ def test_auc_and_curve_match_brute_force_across_buckets(spark):
         sub = [(l, s) for gg, l, s in rows if gg == g]
         assert got[g] == pytest.approx(_brute_auc(*zip(*sub)), abs=1e-12)
     assert got["d"] is None
-    # few buckets force running sums and successors across bucket edges
-    pts = metrics.score_points(df, ["g"])
-    few = cumulative.running_totals(pts, ["g"], "score", ["pos", "neg"], buckets=3)
-    many = cumulative.running_totals(pts, ["g"], "score", ["pos", "neg"], buckets=4096)
-    cols = ["g", "score", "cum_pos", "cum_neg", "next_pos", "next_neg"]
-    assert sorted(map(tuple, few.select(cols).collect())) == \
-        sorted(map(tuple, many.select(cols).collect()))
+
+
+def test_running_totals_cross_the_ranges_and_no_range_is_large(spark):
+    # Made-up points: clustered values, two groups of very different size, a null group, a NaN.
+    rows = [("a", 1 - 1e-9 * i, i % 5) for i in range(3000)] + [("b", float(i), 1) for i in range(7)]
+    rows += [(None, 0.5, 2), (None, 0.25, 3), ("b", float("nan"), 4)]
+    points = spark.createDataFrame(rows, "g string, score double, n long")
+    for descending in (True, False):
+        got = cumulative.running_totals(points, ["g"], "score", ["n"], descending)
+        want, sign = {}, -1 if descending else 1
+        for g in ("a", "b", None):
+            ordered = sorted((r for r in rows if r[0] == g), key=lambda r: sign * (
+                r[1] if r[1] == r[1] else math.inf))
+            total = 0
+            for r, after in zip(ordered, ordered[1:] + [(None, None, None)]):
+                total += r[2]
+                want[g, str(r[1])] = (total, after[2], sum(x[2] for x in ordered))
+        assert {(r.g, str(r.score)): (r.cum_n, r.next_n, r.total_n) for r in got.collect()} == want
+    # Adaptive execution would merge partitions as small as these.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        got = cumulative.running_totals(points, ["g"], "score", ["n"])
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(merge)
+    assert max(sizes) < 1500
 
 
 def test_reversing_scores_gives_one_minus_auc(spark, mid_dir):
@@ -176,3 +198,30 @@ def test_binned_area_stays_close_for_clustered_scores(spark):
         "case when id < 2000 then 1.0 when id < 4000 then 0.0 else id % 2 end * 1D as label")
     exact, binned = metrics.roc_auc(df).first().auc, metrics.roc_auc_binned(df).first().auc
     assert abs(exact - binned) < 0.005
+
+
+def test_area_interval_equals_row_by_row_ranks(spark):
+    rng = random.Random(3)
+    rows = [(g, float(rng.random() < .4), rng.randrange(6) / 5) for g in "ab" for _ in range(60)]
+    rows += [("one", 1.0, .5), ("one", 0.0, .5), ("one", 0.0, .2), ("none", 1.0, .1),
+             ("sure", 1.0, .9), ("sure", 1.0, .8), ("sure", 0.0, .1), ("sure", 0.0, .2)]
+    df = spark.createDataFrame(rows, "g string, label double, score double")
+    got = {r.g: r for r in metrics.auc_interval(df, ["g"]).collect()}
+    turned = {r.g: r for r in metrics.auc_interval(df.withColumn("score", -F.col("score")),
+                                                   ["g"]).collect()}
+    for g in "ab":
+        p = [s for h, l, s in rows if h == g and l == 1]
+        n = [s for h, l, s in rows if h == g and l == 0]
+        of_p = [statistics.mean((x > y) + (x == y) / 2 for y in n) for x in p]
+        of_n = [statistics.mean((x > y) + (x == y) / 2 for x in p) for y in n]
+        error = (statistics.variance(of_p) / len(p) + statistics.variance(of_n) / len(n)) ** .5
+        area = statistics.mean(of_p)
+        assert got[g][1:] == pytest.approx((area, error, area - 1.96 * error, area + 1.96 * error))
+        assert turned[g].std_error == pytest.approx(error) and turned[g].auc == pytest.approx(1 - area)
+    assert tuple(got["one"])[1:] == (0.75, None, None, None)
+    assert tuple(got["none"])[1:] == (None,) * 4 and tuple(got["sure"])[1:] == (1, 0, 1, 1)
+
+
+def test_area_interval_matches_equivalent_sql(spark, odd_dir):
+    assert_same_rows(evaluation.auc_confidence_interval(spark, odd_dir),
+                     evaluation.AUC_CONFIDENCE_INTERVAL_SQL, odd_dir)

@@ -23,6 +23,10 @@ BODIES = [
     (10, '{"m14":2,"V501":1,"V714":0,"V701":2,"M13":5}'),
     (11, '{\n  "M13": 5, "V701": " 2 ", "V714": 0.0, "V501": 1, "M14": 2\n}'),
     (12, ''),
+    (13, GOOD + ', "a":2'),
+    (14, GOOD + ',"body":' + GOOD),
+    (15, GOOD + ']'),
+    (16, GOOD + GOOD),
 ]
 
 
@@ -42,7 +46,8 @@ def test_validation(requests):
         "bad", scoring.bad_fields(PREGNANCY.request_fields))
     got = {r.request_id: r.bad for r in checked.collect()}
     assert got == {1: None, 2: None, 3: None, 4: "M14", 5: "M14", 6: "M14", 7: "M14",
-                   8: "body", 9: "body", 10: "M14", 11: None, 12: "body"}
+                   8: "body", 9: "body", 10: "M14", 11: None, 12: "body", 13: "body", 14: "body",
+                   15: "body", 16: "body"}
 
 
 def test_scoring_equal_requests_give_equal_decisions(requests, model):
@@ -58,7 +63,7 @@ def test_scoring_equal_requests_give_equal_decisions(requests, model):
     for i in (4, 5, 6, 7, 10):
         assert out[i].riesgo is None and out[i].probabilidad is None and out[i].alerta is None
         assert "M14" in out[i].error
-    for i in (8, 9, 12):
+    for i in (8, 9, 12, 13, 14, 15, 16):
         assert out[i].riesgo is None and "JSON object" in out[i].error
 
 
