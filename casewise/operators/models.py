@@ -94,6 +94,12 @@ class Split:
         self.train.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Materialised rows in at least as many partitions as tasks can run at once."""
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= parallelism else rows.repartition(parallelism)
+
+
 def training_split(prepared: DataFrame, label: str, seed: int = SEED,
                    test_share: float = 0.3) -> Split:
     """Random 70/30 split, then oversampling of the training part only.
@@ -107,9 +113,7 @@ def training_split(prepared: DataFrame, label: str, seed: int = SEED,
     marked = reliable_checkpoint(prepared.withColumn(SPLIT, random_split_column(seed, test_share)))
     if marked.isEmpty():
         return Split(marked.drop(SPLIT), marked.drop(SPLIT), empty=True)
-    parallelism = marked.sparkSession.sparkContext.defaultParallelism
-    if marked.rdd.getNumPartitions() < parallelism:
-        marked = marked.repartition(parallelism)
+    marked = spread(marked)
     train = oversample(marked.where(F.col(SPLIT) == TRAIN).drop(SPLIT), label)
     test = marked.where(F.col(SPLIT) == TEST).drop(SPLIT)
     return Split(train.persist(StorageLevel.MEMORY_AND_DISK), test)

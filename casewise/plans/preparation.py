@@ -27,8 +27,14 @@ from casewise.plans.masters import (
     master_frame,
 )
 from casewise.plans.studies import PREGNANCY, STUDIES, VIOLENCE, Study
-from casewise.session import new_run_folder, reliable_checkpoint, run_concurrently
+from casewise.session import (
+    lasting_folder,
+    new_run_folder,
+    reliable_checkpoint,
+    run_concurrently,
+)
 from casewise.sources.masters import read_master, read_master_text, write_master
+from casewise.sources.versions import new_version, publish
 
 MASTER_FOLDERS = {PREGNANCY.name: "pregnancy_master", VIOLENCE.name: "violence_master"}
 
@@ -56,9 +62,12 @@ def master_sizes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def prepare_masters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entry job: write both masters and report rows and positives per study."""
-    out = new_run_folder(spark, "masters")
-    return master_sizes(spark, write_masters(spark, tables_dir, out))
+    """Entry job: write both masters and report rows and positives per study. They replace older
+    ones in the lasting folder ``prepared-masters``."""
+    folder, version = lasting_folder(spark, "prepared-masters"), new_version()
+    paths = write_masters(spark, tables_dir, f"{folder}/{version}")
+    publish(spark, folder, version)
+    return master_sizes(spark, paths)
 
 
 def write_pregnancy_master_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "study", "problem", "requests", (F.col("requests") / F.col("all_rows")).alias("share"))
 
 
-def _aligned(spark: SparkSession, tables_dir: str, study: Study) -> DataFrame:
+def aligned_requests(spark: SparkSession, tables_dir: str, study: Study) -> DataFrame:
+    """The study's valid requests with all inputs of its model; what the form lacks is 0.0."""
     rows = _requests(spark, tables_dir).where(F.col("study") == study.name)
     inputs = list(study.wanted_features)
     parsed = parse_requests_frame(rows, list(dict.fromkeys([*study.request_fields, *inputs])))
@@ -86,12 +87,12 @@ def _aligned(spark: SparkSession, tables_dir: str, study: Study) -> DataFrame:
 
 def align_pregnancy_request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid pregnancy requests widened to the model's full input list, missing inputs 0.0."""
-    return _aligned(spark, tables_dir, PREGNANCY)
+    return aligned_requests(spark, tables_dir, PREGNANCY)
 
 
 def align_violence_request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid violence requests widened to the model's full input list, missing inputs 0.0."""
-    return _aligned(spark, tables_dir, VIOLENCE)
+    return aligned_requests(spark, tables_dir, VIOLENCE)
 
 
 # ---------------------------------------------------------------------------------------

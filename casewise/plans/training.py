@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from casewise.operators.clean import coerce_numeric, select_features
 from casewise.operators.models import (
@@ -28,14 +29,22 @@ from casewise.operators.models import (
     positive_probability,
     predict,
     random_forest,
+    spread,
     training_split,
 )
+from casewise.operators.sampling import key_hash_unit, oversample
 from casewise.plans import registry
 from casewise.plans.evaluation import write_evaluation_tables
 from casewise.plans.masters import master_frame
 from casewise.plans.studies import PREGNANCY, STUDIES, VIOLENCE, Study
-from casewise.session import new_run_folder, run_concurrently
+from casewise.session import (
+    lasting_folder,
+    new_run_folder,
+    reliable_checkpoint,
+    run_concurrently,
+)
 from casewise.sources.models import load_model, save_model, try_load_model
+from casewise.sources.versions import new_version, publish
 
 
 @dataclass
@@ -86,9 +95,11 @@ def train_study(master: DataFrame, study: Study, model_root: str,
 
 
 def _run(spark: SparkSession, tables_dir: str, study: Study, name: str) -> StudyRun:
-    root = new_run_folder(spark, name)
-    run = train_study(master_frame(spark, tables_dir, study), study, root)
+    """Train one study; its winner becomes the current content of the lasting folder ``name``."""
+    folder, version = lasting_folder(spark, name), new_version()
+    run = train_study(master_frame(spark, tables_dir, study), study, f"{folder}/{version}")
     if run.model_path:
+        publish(spark, folder, version)
         registry.remember(spark, tables_dir, study, run.model_path)
     return run
 
@@ -127,12 +138,60 @@ def train_all(spark: SparkSession, tables_dir: str, model_root: str) -> list[Stu
 
 
 def train_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entry job: both studies' leaderboards, winners saved, evaluation tables written."""
-    runs = train_all(spark, tables_dir, new_run_folder(spark, "train"))
+    """Entry job: both studies' leaderboards, winners saved, evaluation tables written. The winners
+    replace older ones in the lasting folder ``models``; a run without any leaves them current."""
+    folder, version = lasting_folder(spark, "models"), new_version()
+    runs = train_all(spark, tables_dir, f"{folder}/{version}")
+    if any(run.model_path for run in runs):
+        publish(spark, folder, version)
     boards = [r.leaderboard(spark) for r in runs]
     return boards[0].unionByName(boards[1])
 
 
+# ---------------------------------------------------------------------------------------
+# Cross-validation
+# ---------------------------------------------------------------------------------------
+
+FOLD_SCHEMA = ("study string, model string, fold int, test_rows bigint, test_positives bigint, "
+               "auc double")
+
+
+def cross_validate(master: DataFrame, study: Study, folds: int = 3,
+                   candidates: Sequence[Candidate] = DEFAULT_CANDIDATES) -> DataFrame:
+    """Test every candidate on each of ``folds`` parts of the respondents while the others train it.
+
+    A hash of the case key chooses the fold, so that all rows of a respondent share one and a model
+    is never tested on somebody it has seen. Positives are oversampled in the training rows only. A
+    candidate that fails, or a fold without both classes, has no area.
+    """
+    spark = master.sparkSession
+    prepared, features = prepare(master, study)
+    fold = F.least(F.floor(key_hash_unit([study.keys[0]]) * folds), F.lit(folds - 1)) + 1
+    rows = spread(reliable_checkpoint(prepared.withColumn("fold", fold.cast("int"))))
+    sizes = {r.fold: r for r in rows.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col(study.label) == 1).alias("positives")).collect()}
+    board = []
+    for k in range(1, folds + 1):
+        split = Split(oversample(rows.where(F.col("fold") != k).drop("fold"), study.label)
+                      .persist(StorageLevel.MEMORY_AND_DISK), rows.where(F.col("fold") == k))
+        comparison = compare_models(split, study.label, features, study.name, list(study.keys),
+                                    candidates)
+        comparison.release()
+        split.release()
+        size = sizes.get(k)
+        board += [(study.name, r["model"], k, size.n_rows if size else 0,
+                   size.positives if size else 0, r["auc"]) for r in comparison.leaderboard]
+    return spark.createDataFrame(board, FOLD_SCHEMA)
+
+
+def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both candidates of both studies on three folds of respondents."""
+    boards = run_concurrently(spark, [
+        lambda s=s: cross_validate(master_frame(spark, tables_dir, s), s) for s in STUDIES])
+    return boards[0].unionByName(boards[1])
+
+
 # ---------------------------------------------------------------------------------------
 # Single-candidate jobs: held-out predictions of one model
 # ---------------------------------------------------------------------------------------
@@ -189,6 +248,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir, VIOLENCE, "save-reload")
     if not run.model_path:
         raise RuntimeError("no violence model qualified to be saved")
+    run.split.release()
     before = run.comparison.models[run.comparison.winner]
     after = load_model(run.model_path)
     keep = list(VIOLENCE.keys)

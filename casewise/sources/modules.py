@@ -21,6 +21,7 @@ RESPONDENTS = "respondents"
 VIOLENCE_ITEMS = "violence_items"
 HOLDOUT_SCORES = "holdout_scores"
 SCORE_REQUESTS = "score_requests"
+REQUEST_ROUNDS = "request_rounds"
 
 SURVEY_MODULES = (BIRTHS, BIRTH_EXTRAS, RESPONDENTS, VIOLENCE_ITEMS)
 
