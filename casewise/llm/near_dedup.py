@@ -3,34 +3,32 @@
 Each distinct set gets a signature of 60 short minimum hashes, in 12 chunks of 5. Sets that
 differ in at most 23 of the 60 agree on some chunk but for one hash at most (if every chunk had
 two, there would be 24), so enumerating the one hash that may differ finds all such pairs by
-equality of the other four. At 75% likeness 15 are expected to differ. Pairs with more than 27
-are dropped, which happens to two pairs in ten thousand at 75% likeness. A bitmap of each set, in which every shingle flips one bit, then drops
-pairs that can't be alike enough: two bitmaps never differ in more bits than the sets differ in
-shingles. Every other link is confirmed on the full shingle sets.
+equality of the other four. At 75% likeness 15 are expected to differ, and six pairs in a million
+share no key. A bitmap of each set, in which every shingle flips one bit, then drops pairs that
+can't be alike enough: two bitmaps never differ in more bits than the sets differ in shingles. Every
+other link is confirmed on the full shingle sets.
 
 Links are first tried to one centre for each set: the most typical set that it shares keys with,
-which in a group of copies is close to the original. What that joins needn't be compared again;
-the remaining pairs, which share a key but lie in different groups, are all confirmed, those
-with close signatures first, as they join most of what belongs together.
+which in a group of copies is close to the original. What that joins needn't be compared again; of
+the pairs that share a key but lie in different groups, all that may be alike are confirmed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewise.llm.groups import connected_groups
 from casewise.llm.shingles import mix, shingle_sets
-from casewise.operators.components import connected_components
 from casewise.session import reliable_checkpoint
 
 CHUNKS, SYMBOLS, SYMBOL_BITS = 12, 5, 12
-#: Most hashes of the signature that may differ in a pair, for each pass over remaining pairs.
-MAX_DIFFERENT = (15, 27)
+#: Sets of one key that are compared with as many others at a time, and pairs compared at once.
+BLOCK, PAIRS_AT_ONCE = 1024, 1 << 18
 #: Longs in a set's bitmap.
 BITMAP_WORDS = 8
 #: Least size of the intersection, in percent of the union.
@@ -126,41 +124,6 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(alike, "a long, b long"))
 
 
-def _one_differs(difference: Column) -> Column:
-    """Whether at most one symbol of a chunk differs, from the codes' exclusive or."""
-    masks = [_CHUNK & ~(_SYMBOL << SYMBOL_BITS * j) for j in range(SYMBOLS)]
-    return _any(difference.bitwiseAND(F.lit(mask)) == 0 for mask in masks)
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(Column.__or__, conditions)
-
-
-def _differences() -> list[Column]:
-    """Per chunk, the exclusive or of the codes of ``x`` and ``y``."""
-    return [F.col(f"x.code_{c}").bitwiseXOR(F.col(f"y.code_{c}")) for c in range(CHUNKS)]
-
-
-def _n_different() -> Column:
-    """How many hashes of the signatures of ``x`` and ``y`` differ."""
-    high = sum(1 << SYMBOL_BITS * (j + 1) - 1 for j in range(SYMBOLS))
-    low = _CHUNK ^ high
-    # Adding ``low`` carries into a hash's high bit where any lower bit is set.
-    return reduce(Column.__add__, [
-        F.bit_count((d.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(d).bitwiseAND(F.lit(high)))
-        for d in _differences()])
-
-
-def _may_be_alike() -> Column:
-    """Whether the sizes and bitmaps of ``x`` and ``y`` allow for enough likeness. Sets of ``s`` shingles
-    together that differ in ``d`` share ``(s - d) / 2`` of ``(s + d) / 2``."""
-    differing = reduce(Column.__add__, [
-        F.bit_count(F.col(f"x.bitmap_{w}").bitwiseXOR(F.col(f"y.bitmap_{w}")))
-        for w in range(BITMAP_WORDS)])
-    return differing * (100 + MIN_PERCENT) <= (
-        F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - MIN_PERCENT)
-
-
 def chunk_keys(sets: DataFrame) -> DataFrame:
     """For each set (``doc_id``, ``codes``), chunk and symbol left out: the ``key`` that sets
     share if the chunk's other symbols are equal."""
@@ -183,30 +146,102 @@ def centre_pairs(members: DataFrame) -> DataFrame:
             .where("a != b"))
 
 
-def remaining_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame,
-                    most: int) -> DataFrame:
-    """Pairs that share a key, lie in different groups, differ in at most ``most`` hashes and
-    may be alike by their bitmaps, each pair once."""
+def _pairs_by_size(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of all pairs within the runs of rows, about ``PAIRS_AT_ONCE`` at a time."""
+    sizes = ends - starts
+    for size in np.unique(sizes[sizes > 1]).tolist():
+        i, j = np.triu_indices(size, 1)
+        of_size = starts[sizes == size]
+        step = max(1, PAIRS_AT_ONCE // len(i))
+        for k in range(0, len(of_size), step):
+            first = of_size[k:k + step, None]
+            yield (first + i).ravel(), (first + j).ravel()
+
+
+def _matches(rows: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which pairs of rows may be alike, lie in different groups, and aren't found elsewhere."""
+    # Pairs within one of two blocks are found where that block meets itself.
+    wanted = (rows["component"][i] != rows["component"][j]) & (
+        rows["one_block"][i] | (rows["block"][i] != rows["block"][j]))
+    i, j = i[wanted], j[wanted]
+    # Sets of s shingles together that differ in d share (s - d) / 2 of (s + d) / 2, and bitmaps
+    # never differ in more bits than the sets differ in shingles.
+    differing = np.bitwise_count(rows["bitmap"][i] ^ rows["bitmap"][j]).sum(axis=1, dtype=np.int64)
+    near = differing * (100 + MIN_PERCENT) <= (
+        rows["n_shingles"][i] + rows["n_shingles"][j]) * (100 - MIN_PERCENT)
+    i, j = i[near], j[near]
+    # Of all the keys that a pair shares, the first yields it. Adding the low bits carries into a
+    # hash's high bit where any lower bit is set.
+    d = rows["codes"][i] ^ rows["codes"][j]
+    high = np.uint64(sum(1 << SYMBOL_BITS * (k + 1) - 1 for k in range(SYMBOLS)))
+    low = np.uint64(_CHUNK) ^ high
+    hashes = np.bitwise_count((((d & low) + low) | d) & high)
+    chunk = (hashes <= 1).argmax(axis=1)
+    first = (chunk == rows["chunk"][i]) & ((rows["left_out"][i] == 0) | (
+        d[np.arange(len(d)), chunk] != 0))
+    return np.stack((i[first], j[first]))
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of documents from rows sorted by ``key``, ``low`` and ``high``. A run of equal ones may
+    go on in the next batch, so the last one waits for it."""
+    def found(table: pa.Table) -> pa.RecordBatch:
+        rows = {c: table.column(c).to_numpy() for c in (
+            "doc_id", "component", "n_shingles", "chunk", "left_out", "block", "low", "high", "key")}
+        for c in ("codes", "bitmap"):
+            rows[c] = table.column(c).combine_chunks().flatten().to_numpy().view(
+                np.uint64).reshape(len(table), -1)
+        rows["one_block"] = rows["low"] == rows["high"]
+        runs = np.stack([rows[c] for c in ("key", "low", "high")])
+        edges = np.flatnonzero((runs[:, 1:] != runs[:, :-1]).any(axis=0)) + 1
+        starts, ends = np.concatenate(([0], edges)), np.concatenate((edges, [len(table)]))
+        pairs = [_matches(rows, i, j) for i, j in _pairs_by_size(starts, ends)]
+        ids = rows["doc_id"][np.concatenate(pairs, axis=1)] if pairs else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in ids], names=["a", "b"])
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        end = np.ones(len(batch), dtype=bool)
+        for c in ("key", "low", "high"):
+            values = batch.column(c).to_numpy()
+            end &= values == values[-1]
+        last = len(batch) - int(end.sum())
+        if last:
+            yield found(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+            waiting = []
+        elif waiting and any(waiting[0].column(c)[0] != batch.column(c)[0]
+                             for c in ("key", "low", "high")):
+            yield found(pa.Table.from_batches(waiting))
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield found(pa.Table.from_batches(waiting))
+
+
+def remaining_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that share a key, lie in different groups and may be alike by their bitmaps, each pair
+    once.
+
+    The sets of a key are dealt into blocks of about ``BLOCK``, and every two blocks meet in a run
+    of rows of their own, so that no task has to hold all sets of a frequent key.
+    """
     held = (members.join(groups, F.col("doc_id") == F.col("id"), "left")
             .withColumn("component", F.coalesce("component", "doc_id")).drop("id"))
     mixed = held.groupBy("key").agg(F.min("component").alias("x"),
                                     F.max("component").alias("y")).where("x < y").select("key")
-    # Plain columns make narrower rows than arrays, and each set is copied once for every key.
-    wide = sets.select(
-        "doc_id", "n_shingles",
-        *[F.get("codes", F.lit(c)).alias(f"code_{c}") for c in range(CHUNKS)],
-        *[F.get("bitmap", F.lit(w)).alias(f"bitmap_{w}") for w in range(BITMAP_WORDS)])
-    held = held.join(mixed, "key").join(wide, "doc_id")
-    x, y = held.alias("x"), held.alias("y")
-    # Of all the keys that a pair shares, the first yields it.
-    chunk, differences = F.col("x.chunk"), _differences()
-    first = (F.col("x.left_out") == 0) | _any(
-        (chunk == c) & (d != 0) for c, d in enumerate(differences))
-    earlier = _any((chunk > c) & _one_differs(d) for c, d in enumerate(differences[:-1]))
-    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                  & (F.col("x.component") != F.col("y.component"))
-                  & (_n_different() <= most) & _may_be_alike() & first & ~earlier).select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = (held.join(mixed, "key")
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+             .withColumn("other", other)
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    runs = ["key", "low", "high"]
+    return (dealt.select("doc_id", "component", "chunk", "left_out", "block", *runs)
+            .join(sets.select("doc_id", "n_shingles", "codes", "bitmap"), "doc_id")
+            .repartition(*runs).sortWithinPartitions(*runs)
+            .mapInArrow(_compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -230,13 +265,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     involved = members.select("doc_id").distinct()
     full = reliable_checkpoint(packed_sets(docs.join(involved, "doc_id")))
     links = reliable_checkpoint(confirm(centre_pairs(members), full))
-    groups = connected_components(links)
-    for most in MAX_DIFFERENT:
-        more = reliable_checkpoint(confirm(remaining_pairs(
-            members.drop("n"), groups, sets, most), full))
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected_components(links)
+    groups = connected_groups(links)
+    more = reliable_checkpoint(confirm(remaining_pairs(members, groups, sets), full))
+    if not more.isEmpty():
+        groups = connected_groups(more.union(groups))
     by_set = (sets.join(groups, F.col("doc_id") == F.col("id"), "left")
               .select(*same, F.coalesce("component", "doc_id").alias("component")))
     return (sketches.join(by_set, same, "left")
