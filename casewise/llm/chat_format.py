@@ -39,8 +39,10 @@ def fold_events(log: DataFrame) -> DataFrame:
     messages = log.groupBy("conv_id", "message").agg(
         F.array_sort(F.collect_list(event)).alias("events"))
     resets = F.transform("events", lambda e, i: F.when(e.kind.isin("edit", "regenerate"), i))
-    kept = F.filter("events", lambda e, i: (i >= F.coalesce(F.array_max(resets), F.lit(0)))
-                    & e.kind.isin("delta", "edit"))
+    # An array of one binds the last reset, which would otherwise be searched for every event.
+    kept = F.flatten(F.transform(F.array(F.coalesce(F.array_max(resets), F.lit(0))), lambda last:
+                                 F.filter("events", lambda e, i: (i >= last)
+                                          & e.kind.isin("delta", "edit"))))
     return messages.select(
         "conv_id", "message",
         F.get(F.filter(F.transform("events", lambda e: e.role), lambda r: r.isNotNull()),

@@ -97,14 +97,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     least = span - F.when(m >= SPAN, REPLACED).when(m >= LEAST, REPLACED_SHORT).otherwise(0)
     equal = F.transform("item", lambda word, i: F.exists("near", lambda at: (at + i >= 0) & F.get(
         F.col("words"), F.greatest(at + i, F.lit(0))).eqNullSafe(word)).cast("int"))
-    # The equal words in each stretch, by their place in the item; none where too few agree.
-    stretches = F.transform(F.sequence(F.lit(0), m - span), lambda i: F.filter(
-        F.sequence(i, i + span - 1), lambda k: F.get(F.col("equal"), k) == 1))
+    # The equal words in each stretch, by their place in the item; none where too few agree. An
+    # array of one binds the comparison, which would otherwise be made again for every word.
+    found = F.get(F.transform(F.array(equal), lambda bound: F.array_distinct(F.flatten(F.filter(
+        F.transform(F.sequence(F.lit(0), m - span), lambda i: F.filter(
+            F.sequence(i, i + span - 1), lambda k: F.get(bound, k) == 1)),
+        lambda s: F.size(s) >= least)))), F.lit(0))
     placed = (hits.distinct().withColumn("near", F.collect_list("at").over(around))
               .join(items.withColumnRenamed("words", "item"), "item_id").join(texts, "doc_id")
-              .select("doc_id", "item_id", "at", "item", equal.alias("equal"))
-              .select("doc_id", "item_id", "at", m.alias("n_words"), F.array_distinct(F.flatten(
-                  F.filter(stretches, lambda s: F.size(s) >= least))).alias("found")))
+              .select("doc_id", "item_id", "at", m.alias("n_words"), found.alias("found")))
     return (placed.where(F.size("found") > 0).groupBy("doc_id", "item_id", "n_words")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n_equal"),
                  F.max(F.struct(F.size("found"), (-F.col("at")).alias("back"))).alias("best"))

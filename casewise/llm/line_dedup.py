@@ -46,23 +46,27 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         min_chars: int = MIN_CHARS,
                         min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with each text cut to the lines that stay, plus ``n_lines`` and ``n_dropped``.
+    """``docs`` with each text cut to the lines that stay, plus ``n_lines`` and ``n_dropped``, which
+    replace columns of those names.
 
     Every document stays, with its other columns. A null or empty text is one empty line; a
     text that loses every line becomes empty. Document ids must be unique; a document with a
     null id is left as it is and takes no part.
     """
     gone = repeated_lines(docs.where(F.col(doc_id).isNotNull()), doc_id, text, min_chars,
-                          min_documents).select(F.col("doc_id").alias("__doc"), "dropped")
+                          min_documents).select(F.col("doc_id").alias("__doc"),
+                                 F.col("dropped").alias("__dropped"))
     lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    marked = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
-    kept = F.array_join(F.transform(marked, lambda i: F.get(lines, i)), "\n")
+    # An array of one binds the lines, which would otherwise be split again for each one kept.
+    kept = F.get(F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("__dropped")),
+        lambda i: F.get(all_lines, i)), "\n")), F.lit(0))
     return (docs.join(gone, F.col(doc_id) == F.col("__doc"), "left")
             .withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
-            .withColumn(text, F.when(F.col("dropped").isNull(), F.coalesce(text, F.lit("")))
+            .withColumn("n_dropped", F.coalesce(F.size("__dropped"), F.lit(0)).cast("long"))
+            .withColumn(text, F.when(F.col("__dropped").isNull(), F.coalesce(text, F.lit("")))
                         .otherwise(kept))
-            .drop("__doc", "dropped"))
+            .drop("__doc", "__dropped"))
 
 
 def line_dedup_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from casewise.operators.numbering import number_rows
 from casewise.session import reliable_checkpoint
@@ -40,13 +41,29 @@ _SPECIAL = {"<|endoftext|>": 50256}
 
 @lru_cache(maxsize=1)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary from its rank file, once for each Python process."""
-    with open(path, "rb") as lines:
+    """The byte-level vocabulary from the rank file beside its definition ``path``, once for each
+    Python process."""
+    with open(os.path.splitext(path)[0] + ".tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks,
                              special_tokens=_SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary by its definition: slower, but it takes any text."""
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The text's token ids. Both libraries give the same; the fast one refuses texts with very
+    long runs of white space."""
+    try:
+        return load_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_tokenizer(path).encode(text, add_special_tokens=False).ids)
+
+
 def cut_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
                capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
     """Each document's token ids and an end mark, cut into pieces of at most ``capacity``.
@@ -55,12 +72,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: st
     ``keep_ids``. A null or empty text is one piece with only the end mark.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
         end = np.array([END_OF_DOCUMENT], dtype="<u4")
         for batch in batches:
             out: list[tuple] = []
             for doc, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode_to_numpy(content.as_py() or "", allowed_special="all")
+                ids = token_ids(content.as_py() or "", tokenizer)
                 ids = np.concatenate((ids.astype("<u4"), end))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity].tobytes()
@@ -195,7 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> D
 
 def corpus_tokenizer() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packing_plan(spark: SparkSession, tables: str) -> DataFrame:
