@@ -22,8 +22,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, without the lines that an earlier document holds too."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    """The documents without the lines that an earlier document holds too. One that loses all its
+    text that way, such as an exact copy, goes; texts that were empty before stay."""
+    kept = line_dedup.drop_repeated_lines(docs).where(
+        (F.col("n_dropped") == 0) | (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) != ""))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"]
                                                                      .dataType))
@@ -37,8 +39,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    """Documents that hold no benchmark item. Items of a few words, such as a name, occur in many
+    clean documents and remove none."""
+    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).where(
+        F.col("n_words") >= decontaminate.LEAST)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(
         *docs.columns)
 
