@@ -27,10 +27,15 @@ from casewise.llm.shingles import mix, runs, text_bytes
 LENGTH = 50
 _PART = 16
 _FACTOR = 0x9E3779B97F4A7C15
-#: Bytes of pieces whose suffixes are sorted together.
-BLOCK_BYTES = 1 << 21
+#: The highest 48 bits, enough to tell the parts of 100 TB of text apart in most cases.
+_HASH_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+#: Unit of the sizes that travel with hashes, in bytes. Most pieces are smaller and count as 0 units,
+#: which compress to nothing.
+_UNIT = 128
+#: Bytes of pieces whose suffixes are sorted together: few enough for a processor's cache.
+BLOCK_BYTES = 1 << 16
 #: Bytes of pieces under one hash from which its strings are compared one by one.
-CROWD_BYTES = 1 << 19
+CROWD_BYTES = 1 << 20
 #: Strings that leave a task at once.
 _STRINGS = 1 << 14
 
@@ -50,7 +55,7 @@ def window_runs(data: np.ndarray, starts: np.ndarray
     while 2 * size <= parts:
         h = np.minimum(h[:-size], h[size:])
         size *= 2
-    h = np.minimum(h[:n], h[parts - size:][:n]).view(np.int64)
+    h = np.minimum(h[:n], h[parts - size:][:n])
     begins = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
     # Cut runs where a row's last whole string ends and where the next row starts.
     edges = np.unique(np.concatenate((begins, starts[:-1], np.maximum(
@@ -59,7 +64,10 @@ def window_runs(data: np.ndarray, starts: np.ndarray
     ends = np.append(edges[1:], n)
     row = np.searchsorted(starts, edges, side="right") - 1
     inside = edges + LENGTH <= starts[row + 1]
-    return row[inside], edges[inside], ends[inside] + LENGTH - 1, h[edges[inside]]
+    edges = edges[inside]
+    # Shuffled rows compress better without the lowest bits. Unequal parts that meet cost time only.
+    value = (mix(h[edges]) & _HASH_BITS).view(np.int64)
+    return row[inside], edges, ends[inside] + LENGTH - 1, value
 
 
 def repeat_classes(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -70,18 +78,21 @@ def repeat_classes(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray,
     key = np.zeros(n, dtype=np.uint64)
     for j in range(8):
         key = (key << np.uint64(8)) | padded[j:n + j]
+    bits = np.uint64(int(n).bit_length())
     depth = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate(([False], key[order[1:]] != key[order[:-1]]))
-        rank = np.empty(n, dtype=np.int64)
+        rank = np.empty(n, dtype=np.uint64)
         rank[order] = np.cumsum(new)
         if depth >= length:
             break
-        later = np.zeros(n, dtype=np.int64)
-        later[:max(0, n - depth)] = rank[depth:] + 1
-        key = (rank.astype(np.uint64) << np.uint64(32)) | later.astype(np.uint64)
-        depth *= 2
+        # As many neighbouring ranks as one number holds; 0 stands for the end of the data.
+        key, together = rank, 64 // int(bits)
+        for k in range(1, together):
+            key = key << bits
+            key[:max(0, n - k * depth)] |= rank[k * depth:] + np.uint64(1)
+        depth *= together
     place = np.empty(n + 1, dtype=np.int64)
     place[order] = np.arange(n)
     place[n] = n  # what follows the last suffix is in a class of its own
@@ -89,13 +100,15 @@ def repeat_classes(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray,
     first = data[order]
     edge = np.concatenate(([True], first[1:] != first[:-1]))
     open_ = np.flatnonzero(~edge)  # neighbours that agree so far
+    ahead, behind = after[open_], after[open_ - 1]
+    interval = np.zeros(n + 1, dtype=np.int64)
     for _ in range(length - 1):
-        if not len(open_):
-            break
-        interval = np.append(np.cumsum(edge), 0)
-        differ = interval[after[open_]] != interval[after[open_ - 1]]
+        np.cumsum(edge, out=interval[:n])
+        differ = interval[ahead] != interval[behind]
+        if not differ.any():
+            break  # nor would any at a greater length
         edge[open_[differ]] = True
-        open_ = open_[~differ]
+        open_, ahead, behind = open_[~differ], ahead[~differ], behind[~differ]
     return order, np.cumsum(edge) - 1
 
 
@@ -122,7 +135,8 @@ def repeated_spans(pieces: list[bytes], docs: np.ndarray) -> list[tuple[int, int
 
 
 def _hashes(docs: DataFrame) -> DataFrame:
-    """The distinct hashes of each document's strings, and the bytes of the pieces under each."""
+    """The distinct hashes of each document's strings, and the whole units of bytes of the pieces
+    under each."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = text_bytes(batch.column(1))
@@ -137,10 +151,10 @@ def _hashes(docs: DataFrame) -> DataFrame:
                 new = np.flatnonzero(new)
                 size = np.add.reduceat(size, new) if len(new) else size
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + row[new]]), pa.array(value[new]), pa.array(size)],
-                    names=["doc_id", "hash", "size"])
+                    [pa.array(value[new]), pa.array(ids[first + row[new]]),
+                     pa.array(size // _UNIT)], names=["hash", "doc_id", "units"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, hash long, size long")
+    return docs.select("doc_id", "text").mapInArrow(hashed, "hash long, doc_id long, units long")
 
 
 def shared_hashes(docs: DataFrame, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
@@ -153,7 +167,8 @@ def shared_hashes(docs: DataFrame, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     crowded = F.col("total") > crowd_bytes
     return (_hashes(docs).withColumns({"least": F.min("doc_id").over(holders),
                                        "most": F.max("doc_id").over(holders),
-                                       "total": F.sum("size").over(holders)})
+                                       "total": _UNIT * F.sum(F.col("units") + 1).over(
+                                           holders)})
             .where("least < most").groupBy("doc_id")
             .agg(F.collect_list(F.when(~crowded, F.col("hash"))).alias("shared"),
                  F.collect_list(F.when(crowded, F.col("hash"))).alias("crowded")))
@@ -260,17 +275,17 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc, text, copy, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            data = np.frombuffer(text.encode(), dtype=np.uint8)
+        for doc, text, copy, starts, ends in zip(*batch.columns):
+            data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
             change = np.zeros(len(data) + 1, dtype=np.int64)
-            if copy and len(data) >= LENGTH:
-                spans = [{"start": 0, "end": len(data)}]
-            for s in spans or ():
-                change[s["start"]] += 1
-                change[s["end"]] -= 1
+            if copy.as_py() and len(data) >= LENGTH:
+                change[0] = 1
+            elif starts.is_valid:
+                np.add.at(change, starts.values.to_numpy(), 1)
+                np.subtract.at(change, ends.values.to_numpy(), 1)
             gone = np.cumsum(change)[:-1] > 0
             n_spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
-            rows.append((doc, len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
+            rows.append((doc.as_py(), len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
         kinds = [pa.int64()] * 4 + [pa.binary()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)],
@@ -298,11 +313,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .mapInArrow(_match, "doc_id long, start long, end long")
              .union(_match_strings(_strings(
                  docs.join(lists.where(F.size("crowded") > 0), "doc_id"))))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"),
+                                   F.collect_list("end").alias("ends")))
     marked = (docs.join(firsts.select("doc_id", F.lit(False).alias("copy")), "doc_id", "left")
               .join(spans, "doc_id", "left"))
     return marked.select("doc_id", "text", F.coalesce("copy", F.lit(True)).alias("copy"),
-                         "spans").mapInArrow(
+                         "starts", "ends").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
