@@ -126,3 +126,28 @@ def test_a_failing_candidate_leaves_the_other_as_winner(spark):
     assert got.leaderboard[1]["auc"] == 1.0 and got.leaderboard[0]["auc"] is None
     got.release()
     split.release()
+
+
+def test_folded_rows_train_the_same_trees(spark):
+    from casewise.operators.models import WEIGHT, fit_pipeline, fold_equal_rows
+
+    # Made-up answers: 40 distinct rows, each many times, some far more often than others.
+    rows = spark.range(6000).select(
+        (F.col("id") % 5).cast("double").alias("a"),
+        F.when(F.col("id") < 3000, 0.0).otherwise((F.col("id") % 8).cast("double")).alias("b"),
+        (F.col("id") % 40 % 7 < 3).cast("int").alias("y"))
+    folded = fold_equal_rows(rows, "y", ["a", "b"], separate=100)
+    counts = ["y", "a", "b"]
+    want = {tuple(r)[:3]: r["count"] for r in rows.groupBy(*counts).count().collect()}
+    got = {tuple(r)[:3]: r["n"] for r in folded.groupBy(*counts).agg(F.sum(WEIGHT).alias("n"))
+           .collect()}
+    assert got == pytest.approx(want)
+    assert folded.count() <= 100 + len(want)
+    assert folded.agg(F.max(WEIGHT)).first()[0] <= 60
+    assert fold_equal_rows(rows, "y", ["a", "b"]).columns == rows.columns
+
+    few = rows.select("a", "b").distinct()
+    scores = [{(r.a, r.b): r.p for r in fit_pipeline(train, ["a", "b"], gbt("y")).transform(few)
+               .select("a", "b", positive_probability().alias("p")).collect()}
+              for train in (rows, folded)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
