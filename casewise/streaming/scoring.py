@@ -37,9 +37,12 @@ def load_study_models(model_root: str) -> dict[str, PipelineModel]:
     return {s.name: load_model(f"{model_root}/{s.model_folder}") for s in STUDIES}
 
 
-def request_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
+def request_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
                    schema: T.StructType = REQUEST_SCHEMA) -> DataFrame:
-    """Arriving request files as a streaming DataFrame, oldest files first."""
+    """Arriving request files as a streaming DataFrame, oldest files first. By default a
+    micro-batch takes one file for each task that can run at once, so that none sits idle."""
+    if max_files_per_trigger is None:
+        max_files_per_trigger = spark.sparkContext.defaultParallelism
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", "false")
@@ -48,12 +51,12 @@ def request_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 def start_scoring_stream(spark: SparkSession, source_dir: str, sink_dir: str,
                          checkpoint_location: str, models: dict[str, PipelineModel],
-                         available_now: bool = True, max_files_per_trigger: int = 1,
+                         available_now: bool = True, max_files_per_trigger: int | None = None,
                          processing_time: str | None = None) -> StreamingQuery:
     """Start the scoring query; decisions are appended to ``sink_dir`` with a checkpoint.
 
     With ``available_now`` the query drains the files present at start (in micro-batches of
-    ``max_files_per_trigger`` files) and stops; otherwise it runs continuously, triggered
+    ``max_files_per_trigger`` files, see ``request_stream``) and stops; otherwise it runs continuously, triggered
     every ``processing_time``.
     """
     decisions = score_all_requests(request_stream(spark, source_dir, max_files_per_trigger),
@@ -68,7 +71,7 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, sink_dir: str,
 
 
 def drain(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_location: str,
-          models: dict[str, PipelineModel], max_files_per_trigger: int = 1) -> None:
+          models: dict[str, PipelineModel], max_files_per_trigger: int | None = None) -> None:
     """Score every file that has arrived and stop.
 
     Calling it again with the same checkpoint processes only files that arrived since.

@@ -54,3 +54,12 @@ def test_stream_equals_batch_and_survives_restart(spark, models, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     errors = got.where("error is not null").count()
     assert errors > 0
+
+
+def test_a_batch_takes_a_file_for_every_task(spark, models, tmp_path):
+    landing, sink, ckpt = (str(tmp_path / x) for x in ("landing", "sink", "ckpt"))
+    files = 2 * spark.sparkContext.defaultParallelism
+    _requests(spark, 0, 60).repartition(files).write.parquet(landing)
+    stream.drain(spark, landing, sink, ckpt, models)
+    assert len([f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()]) == 2
+    assert stream.read_decisions(spark, sink).count() == 60
