@@ -32,6 +32,7 @@ BAD_FIELDS = "bad_fields"
 ERROR = "error"
 _PARSED = "__casewise_parsed"
 _CORRUPT = "__casewise_corrupt"
+_NUMBERS = "__casewise_numbers"
 _BODY = "body"
 _WHOLE = "__casewise_whole"
 BAD_BODY = "body"
@@ -65,9 +66,13 @@ def parse_requests(df: DataFrame, fields: Sequence[str] = REQUEST_FIELDS, body:
                            & (F.col(f"{_PARSED}.{_WHOLE}") == 1)
                            & F.col(f"{_PARSED}.{_CORRUPT}").isNull(), F.lit(False))
     out = out.withColumn(IS_OBJECT, is_object)
-    return out.withColumns({
-        f: F.when(F.col(IS_OBJECT), text_to_number(F.col(f"{_PARSED}.{_BODY}.{f}"))) for f in fields
-    }).drop(_PARSED)
+    # Written out field by field, and again in every filter above, the conversion grows into a
+    # method that is too long for the JVM to compile. One lambda and a generator keep it short.
+    numbers = F.transform(F.array(*[F.col(f"{_PARSED}.{_BODY}.{f}") for f in fields]),
+                          text_to_number)
+    out = out.select("*", F.explode(F.array(F.when(F.col(IS_OBJECT), numbers))).alias(_NUMBERS))
+    return out.withColumns({f: F.get(_NUMBERS, F.lit(i)) for i, f in enumerate(fields)}).drop(
+        _PARSED, _NUMBERS)
 
 
 def bad_fields(form: Sequence[str]) -> Column:

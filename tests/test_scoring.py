@@ -127,3 +127,17 @@ def test_only_whole_json_objects_are_accepted(spark):
     rows = scoring.parse_requests(df, ["M14"]).orderBy("i").collect()
     assert [r.is_object for r in rows] == [True] * 2 + [False] * (len(bodies) - 2)
     assert [r.M14 for r in rows] == [3.0, 3.0] + [None] * (len(bodies) - 2)
+
+
+def test_scoring_code_is_short_enough_to_be_compiled(spark, model):
+    import contextlib
+    import io
+    import re
+
+    from casewise.operators.scoring import score_study_requests
+
+    rows = spark.createDataFrame([(1, '{"M14":2}')], "request_id bigint, body string")
+    with contextlib.redirect_stdout(io.StringIO()) as shown:
+        score_study_requests(rows, model, PREGNANCY).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
