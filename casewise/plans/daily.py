@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.operators.scoring import score_all_requests
-from casewise.plans.scoring import train_winner
+from casewise.plans.scoring import train_winners
 from casewise.plans.studies import STUDIES
 from casewise.session import lasting_folder, new_run_folder
 from casewise.sources.models import load_model, save_model
@@ -46,10 +46,9 @@ def save_winners(spark: SparkSession, tables_dir: str, models_dir: str) -> str:
     """Train both studies and make their winners the current models of ``models_dir``. A study
     without a winner raises, and older models stay current."""
     version = new_version()
-    winners = {s: train_winner(spark, tables_dir, s, new_run_folder(spark, "winners"))
-               for s in STUDIES}
-    for study, model in winners.items():
-        save_model(model, f"{models_dir}/{version}/{study.model_folder}")
+    winners = train_winners(spark, tables_dir, new_run_folder(spark, "winners"))
+    for study in STUDIES:
+        save_model(winners[study.name], f"{models_dir}/{version}/{study.model_folder}")
     publish(spark, models_dir, version)
     return f"{models_dir}/{version}"
 
