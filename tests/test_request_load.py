@@ -38,3 +38,13 @@ def test_counts_do_not_depend_on_batches_or_restarts(spark, tmp_path, cuts):
 def test_a_table_gives_the_same_counts(spark):
     assert {tuple(r) for r in load.count_by_hour(table(spark, ROWS)).collect()} == WANT
     assert load.count_by_hour(table(spark, ROWS).limit(0)).count() == 0
+
+
+def test_request_ids_are_kept_on_disk_and_the_session_keeps_its_settings(spark, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    table(spark, ROWS).write.parquet(f"{tmp_path}/in")
+    query = load.start_load_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state")
+    query.awaitTermination()
+    assert any("rocksdb" in key for op in query.lastProgress.stateOperators for key in op.customMetrics)
+    assert spark.conf.get(name) == before
