@@ -72,3 +72,11 @@ def test_salting_spreads_a_third_of_the_rows(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_keys_groups_the_rows_once(spark):
+    rows = spark.createDataFrame([("a",)] * 9 + [("b",), (None,)], "k string")
+    hot = joins.hot_keys(rows, ["k"], slices=4)
+    assert [r.k for r in hot.collect()] == ["a"]
+    plan = hot._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [k#") == 1

@@ -159,3 +159,11 @@ def test_violence_items_cross_one_shuffle(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # the item scan is the one reading d101a; the label is computed before the link
     assert _exchanges_above(plan, "d101a") == 1
+
+
+def test_only_repeated_extras_are_kept_per_case(spark):
+    from casewise.plans.masters import extras_by_case
+
+    extras = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 1), ("c", None)],
+                                   "CASEID string, MIDX int")
+    assert [tuple(r) for r in extras_by_case(extras).collect()] == [("a", {2: 2})]
