@@ -225,3 +225,18 @@ def test_area_interval_equals_row_by_row_ranks(spark):
 def test_area_interval_matches_equivalent_sql(spark, odd_dir):
     assert_same_rows(evaluation.auc_confidence_interval(spark, odd_dir),
                      evaluation.AUC_CONFIDENCE_INTERVAL_SQL, odd_dir)
+
+
+def test_rows_stored_once_count_as_often_as_they_occur(spark, tmp_path):
+    from casewise.plans.evaluation import write_evaluation_tables
+
+    once = spark.createDataFrame(
+        [("s", "m", 1.0, 0.9, 1.0, 3), ("s", "m", 0.0, 0.9, 1.0, 2), ("s", "m", 1.0, 0.2, 0.0, 1),
+         ("s", "m", 0.0, 0.1, 0.0, 5)],
+        "study string, model string, label double, score double, prediction double, times long")
+    repeated = once.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).drop("copy", "times")
+    got = write_evaluation_tables(once, str(tmp_path / "once"), times="times").collect()
+    assert got == write_evaluation_tables(repeated, str(tmp_path / "all")).collect()
+    for table in ("confusion_matrix", "classification_report", "roc_curve", "roc_auc"):
+        a, b = (spark.read.parquet(str(tmp_path / x / table)) for x in ("once", "all"))
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))

@@ -151,3 +151,16 @@ def test_folded_rows_train_the_same_trees(spark):
                .select("a", "b", positive_probability().alias("p")).collect()}
               for train in (rows, folded)]
     assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
+def test_equal_test_rows_are_scored_once_and_all_count(spark):
+    from casewise.operators.models import Split, compare_models
+
+    rows = spark.createDataFrame([(float(i % 10), float(i % 10 > 6)) for i in range(200)],
+                                 "x double, y double")
+    got = compare_models(Split(rows, rows), "y", ["x"], "made-up",
+                         candidates=[Candidate("gbt", 1, gbt)])
+    assert got.predictions.count() == 10
+    assert (got.leaderboard[0]["test_rows"], got.leaderboard[0]["test_positives"]) == (200, 60)
+    assert got.leaderboard[0]["auc"] == 1.0
+    got.release()
