@@ -141,3 +141,19 @@ def test_scoring_code_is_short_enough_to_be_compiled(spark, model):
         score_study_requests(rows, model, PREGNANCY).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
     assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
+
+
+@pytest.mark.parametrize("study", ["pregnancy_risk", "domestic_violence"])
+def test_rescoring_links_the_modules_once(spark, small_dir, monkeypatch, study):
+    from casewise.plans import registry, scoring
+    from casewise.plans.studies import STUDY_BY_NAME
+
+    built, master_frame = [], scoring.master_frame
+    monkeypatch.setattr(registry, "_WINNERS", {})
+    monkeypatch.setattr(scoring, "master_frame", lambda *a: built.append(a) or master_frame(*a))
+    chosen = STUDY_BY_NAME[study]
+    got = scoring._rescore_job(spark, small_dir, chosen)
+    keys = master_frame(spark, small_dir, chosen).select(*chosen.keys)
+    assert len(built) == 1
+    assert got.select(*chosen.keys).exceptAll(keys).isEmpty()
+    assert keys.exceptAll(got.select(*chosen.keys)).isEmpty()
