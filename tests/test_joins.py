@@ -80,3 +80,11 @@ def test_hot_keys_groups_the_rows_once(spark):
     assert [r.k for r in hot.collect()] == ["a"]
     plan = hot._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [k#") == 1
+
+
+def test_rare_keys_are_counted_by_their_hash(spark):
+    rows = spark.range(4000).selectExpr("if(id % 4 = 0, 'hot', concat('k', id)) as k")
+    hot = joins.hot_keys(rows, ["k"], slices=20)
+    assert [tuple(r) for r in hot.collect()] == [("hot", 5)]
+    plan = hot._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Aggregate [k#"):]
