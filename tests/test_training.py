@@ -164,3 +164,40 @@ def test_equal_test_rows_are_scored_once_and_all_count(spark):
     assert (got.leaderboard[0]["test_rows"], got.leaderboard[0]["test_positives"]) == (200, 60)
     assert got.leaderboard[0]["auc"] == 1.0
     got.release()
+
+
+def test_counted_split_holds_every_row_once(spark):
+    from casewise.operators.models import TIMES, WEIGHT, counted_split
+
+    # Made-up answers: 24 distinct rows, an eighth of all rows positive.
+    rows = spark.range(8000).select("id", (F.col("id") % 24).cast("double").alias("x"),
+                                    (F.col("id") % 8 == 0).cast("double").alias("y"))
+    total = {r.x: r["count"] for r in rows.groupBy("x").count().collect()}
+    for separate in (100_000, 1000):
+        split = counted_split(rows, "y", ["x"], separate=separate)
+        assert split.test.columns == ["y", "x", TIMES] and split.test.count() == 24
+        tested = {r.x: r[TIMES] for r in split.test.collect()}
+        assert 0.25 < sum(tested.values()) / 8000 < 0.35
+        number = F.sum(WEIGHT) if WEIGHT in split.train.columns else F.count(F.lit(1))
+        assert (WEIGHT in split.train.columns) == (separate == 1000)
+        trained = {(r.x, r.y): r.n for r in split.train.groupBy("x", "y").agg(number.alias("n"))
+                   .collect()}
+        positives = sum(total[x] - tested[x] for x, y in trained if y == 1)
+        ratio = (8000 - sum(tested.values()) - positives) // positives
+        assert ratio > 1 and trained == pytest.approx(
+            {(x, y): (total[x] - tested[x]) * (ratio if y == 1 else 1) for x, y in trained})
+        split.release()
+
+
+def test_training_without_rows_gives_the_same_kind_of_run(spark, small_dir, tmp_path):
+    master = masters.violence_master(spark, small_dir)
+    run = training.train_study(master, VIOLENCE, str(tmp_path), keep_rows=False)
+    board = run.comparison.leaderboard
+    assert run.model_path and all(r["error"] is None and r["auc"] > 0.5 for r in board)
+    assert "CASEID" not in run.split.test.columns
+    written = spark.read.parquet(f"{tmp_path}/evaluation/{VIOLENCE.name}/confusion_matrix")
+    assert {r.n for r in written.groupBy("model").agg(F.sum("n_rows").alias("n")).collect()} == \
+        {board[0]["test_rows"]}
+    assert training.train_study(master.where("false"), VIOLENCE, str(tmp_path),
+                                keep_rows=False).comparison is None
+    run.split.release()
