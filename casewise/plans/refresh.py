@@ -28,7 +28,7 @@ def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
 
     def train(study):
         master = training_frame_from_text(read_master_text(spark, paths[study.name]), study)
-        run = train_study(master, study, model_root)
+        run = train_study(master, study, model_root, keep_rows=False)
         if run.split:
             run.split.release()
         best = [r for r in (run.comparison.leaderboard if run.comparison else []) if r["winner"]]
